@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickloom.session import checkpoint_root
 
-DEFAULT_BLOCK_ROWS = 8192
+DEFAULT_BLOCK_ROWS = 2048
 WINDOW = 50
 
 

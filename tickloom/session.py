@@ -58,6 +58,9 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(out)
+    # One BLAS thread per Python worker: Spark already runs one task per core.
+    for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        sc.environment.setdefault(var, "1")
     _SHIPPED.add(sc.applicationId)
 
 
