@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.draws import uniform
+from tickloom.session import checkpoint_root
 
 ROWS_PER_BUCKET = 1 << 20
 
@@ -30,7 +31,10 @@ def random_rank(df: DataFrame, keys: list[str], seed, salt: str, n_rows: int,
     k = max(1, math.ceil(n_rows / rows_per_bucket))
     drawn = df.withColumn("_u", uniform(seed, salt, *keys)) if not group else df.withColumn(
         "_u", uniform(seed, salt, *group, *keys))
-    drawn = drawn.withColumn("_b", F.floor(F.col("_u") * F.lit(float(k))).cast("long"))
+    # The draws are read twice (bucket counts and rows); a checkpoint of these
+    # narrow rows keeps the upstream plan from running twice and cuts lineage.
+    checkpoint_root(df.sparkSession)
+    drawn = drawn.withColumn("_b", F.floor(F.col("_u") * F.lit(float(k))).cast("long")).checkpoint(eager=True)
     counts = drawn.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
@@ -86,10 +90,15 @@ def epoch_batches(train_rows: DataFrame, keys: list[str], seed, n_rows: int, epo
     """A fresh random order of the training rows in every epoch, cut into batches.
 
     All epochs are ranked in one job: rows are repeated per epoch and ranked
-    within their epoch, each epoch drawing its own keyed order.
+    within their epoch, each epoch drawing its own keyed order. The order is
+    the same under any partitioning because the draw is keyed.
     """
-    per_epoch = train_rows.select(*keys).withColumn(
-        "epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    n_parts = int(train_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The epoch copies multiply the rows in place; spreading them by key before
+    # the draws keeps a small, coalesced input from hashing in a few tasks.
+    per_epoch = (train_rows.select(*keys)
+                 .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+                 .repartition(n_parts, "epoch", *keys))
     ranked = random_rank(per_epoch, keys, seed, "epoch", n_rows, group=["epoch"])
     return ranked.select(F.col("epoch").cast("int"), *keys,
                          F.floor(F.col("rank") / F.lit(batch_size)).cast("long").alias("batch_id"),

@@ -141,15 +141,16 @@ def sample_keys(spark: SparkSession, root: str) -> DataFrame:
     return W.chunked_range(counts, "n", out="sample_idx").select(*SERIES, "sample_idx")
 
 
-def total_rows(df: DataFrame) -> int:
-    return int(df.count())
+def sample_count(spark: SparkSession, root: str) -> int:
+    """Number of samples over all series, from series lengths (a small aggregate)."""
+    counts = series_stats(clean_bars_table(spark, root)).select(W.n_samples(F.col("n_bars")).alias("n"))
+    return int(counts.agg(F.sum("n")).first()[0] or 0)
 
 
 def split_samples(spark: SparkSession, root: str, seed=SEED,
                   ratios: tuple[float, float] = (0.7, 0.15)) -> DataFrame:
     keys = sample_keys(spark, root)
-    n = total_rows(keys)
-    return S.three_way_split(keys, [*SERIES, "sample_idx"], seed, n, ratios)
+    return S.three_way_split(keys, [*SERIES, "sample_idx"], seed, sample_count(spark, root), ratios)
 
 
 def three_way_split(spark: SparkSession, root: str) -> DataFrame:
@@ -169,8 +170,8 @@ def train_epoch_batches(spark: SparkSession, root: str, epochs: int = 20,
     """Training batches of 32 in a fresh random order every epoch."""
     train = split_samples(spark, root, seed).where(F.col("split") == "train").select(
         *SERIES, "sample_idx")
-    n = total_rows(train)
-    return S.epoch_batches(train, [*SERIES, "sample_idx"], seed, n, epochs, batch_size).select(
+    n_train = S.split_sizes(sample_count(spark, root), (0.7, 0.15))[0]
+    return S.epoch_batches(train, [*SERIES, "sample_idx"], seed, n_train, epochs, batch_size).select(
         "epoch", *SERIES, "sample_idx", "batch_id")
 
 

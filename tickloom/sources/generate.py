@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.draws import uniform_of_text
+from tickloom.operators.joins import join_small
 from tickloom.operators.windows import chunked_range
 
 # Accepted type names (after lower-casing) and the Spark type each produces.
@@ -91,16 +92,18 @@ def generate_long(specs: DataFrame, seed_for_unseeded: int | None = None,
             .withColumn("as_of", F.coalesce(F.col("as_of"), F.localtimestamp())))
     sizes = cols.groupBy("spec_id").agg(F.max("n_rows").alias("n_rows"))
     rows = chunked_range(sizes, "n_rows", chunk=chunk, out="row_idx").select("spec_id", "row_idx")
-    cells = rows.join(cols.select("spec_id", "position", "column_name", "kind", "seed", "as_of"), "spec_id")
+    spark_type = F.create_map(*[x for k, t in SPARK_TYPES.items() for x in (F.lit(k), F.lit(t))])[F.col("kind")]
+    columns = cols.select("spec_id", "position", "column_name", spark_type.alias("spark_type"), "seed", "as_of")
+    cells = join_small(rows, columns, "spec_id")
     u = _draw(F.col("seed"), F.col("column_name"), F.col("row_idx"))
-    name, as_of, kind = F.col("column_name"), F.col("as_of"), F.col("kind")
-    spark_type = F.lit(None).cast("string")
+    name, as_of, st = F.col("column_name"), F.col("as_of"), F.col("spark_type")
+    representative = {}
+    for k, t in SPARK_TYPES.items():
+        representative.setdefault(t, k)
     value = F.lit(None).cast("string")
-    for k in SPARK_TYPES:
-        spark_type = F.when(kind == k, F.lit(SPARK_TYPES[k])).otherwise(spark_type)
-        value = F.when(kind == k, as_text(k, typed_value(k, u, name, as_of))).otherwise(value)
-    return cells.select("spec_id", "row_idx", "position", "column_name",
-                        spark_type.alias("spark_type"), value.alias("value"))
+    for t, k in representative.items():
+        value = F.when(st == t, as_text(k, typed_value(k, u, name, as_of))).otherwise(value)
+    return cells.select("spec_id", "row_idx", "position", "column_name", "spark_type", value.alias("value"))
 
 
 def generate_wide(spark: SparkSession, columns: list[tuple[str, str]], n_rows: int,
