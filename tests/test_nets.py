@@ -68,6 +68,22 @@ def _random_params(kind, cfg, rng):
                 P[f"{kind}.bias_hh_l{k}{d}"] = rng.normal(scale=0.5, size=g * H)
         P["fc.weight"] = rng.normal(size=(1, H * len(dirs)))
         P["fc.bias"] = rng.normal(size=1)
+    elif kind == "transformer":
+        d, ff = cfg["d_model"], cfg["dim_feedforward"]
+        P["input_proj.weight"] = rng.normal(scale=0.5, size=(d, F_))
+        P["input_proj.bias"] = rng.normal(scale=0.5, size=d)
+        for i in range(cfg["num_layers"]):
+            pre = f"encoder.layers.{i}"
+            shapes = {"self_attn.in_proj_weight": (3 * d, d), "self_attn.in_proj_bias": (3 * d,),
+                      "self_attn.out_proj.weight": (d, d), "self_attn.out_proj.bias": (d,),
+                      "linear1.weight": (ff, d), "linear1.bias": (ff,), "linear2.weight": (d, ff),
+                      "linear2.bias": (d,), "norm1.bias": (d,), "norm2.bias": (d,)}
+            for name, shape in shapes.items():
+                P[f"{pre}.{name}"] = rng.normal(scale=0.5, size=shape)
+            P[f"{pre}.norm1.weight"] = 1.0 + rng.normal(scale=0.2, size=d)
+            P[f"{pre}.norm2.weight"] = 1.0 + rng.normal(scale=0.2, size=d)
+        P["fc_out.weight"] = rng.normal(size=(1, d))
+        P["fc_out.bias"] = rng.normal(size=1)
     else:
         n_in, hid = 4 * F_, cfg["hidden_dim"]
         for b in range(cfg["n_blocks"]):
@@ -86,20 +102,28 @@ GRAD_CASES = [
     ("gru", gru, {"num_layers": 2, "hidden_size": 3, "bidirectional": True}),
     ("lstm", lstm, {"num_layers": 2, "hidden_size": 3}),
     ("nbeats", nbeats, {"n_blocks": 2, "n_layers": 2, "hidden_dim": 5}),
+    ("transformer", transformer, {"d_model": 4, "nhead": 2, "num_layers": 2, "dim_feedforward": 6}),
+    ("transformer", transformer, {"d_model": 4, "nhead": 2, "num_layers": 2, "dim_feedforward": 6,
+                                  "dropout": 0.3}),
+    ("gru", gru, {"num_layers": 2, "hidden_size": 3, "bidirectional": True, "dropout": 0.3}),
 ]
 
 
-@pytest.mark.parametrize("kind,mod,cfg", GRAD_CASES, ids=["gru", "bigru", "lstm", "nbeats"])
+@pytest.mark.parametrize("kind,mod,cfg", GRAD_CASES,
+                         ids=["gru", "bigru", "lstm", "nbeats", "transformer", "transformer-dropout",
+                              "bigru-dropout"])
 def test_gradients_match_finite_differences(kind, mod, cfg):
     rng = np.random.default_rng(1)
     P = _random_params(kind, cfg, rng)
     X = rng.normal(size=(3, 4, 2))
     y = rng.normal(size=3)
+    # With dropout, every evaluation draws the same masks from a fresh generator.
+    masks = (lambda: np.random.default_rng(7)) if cfg.get("dropout") else (lambda: None)
 
     def loss(params):
-        return float(np.mean((mod.forward(params, cfg, X)[:, 0] - y) ** 2))
+        return float(np.mean((mod.forward(params, cfg, X, rng=masks())[:, 0] - y) ** 2))
 
-    pred, state = mod.forward(P, cfg, X, keep=True)
+    pred, state = mod.forward(P, cfg, X, rng=masks(), keep=True)
     G = mod.backward(P, cfg, state, (2.0 * (pred[:, 0] - y) / len(y))[:, None])
     eps = 1e-6
     for name, w in P.items():

@@ -5,7 +5,6 @@ from __future__ import annotations
 from tickloom.nets import gru, lstm, nbeats, transformer
 
 KERNELS = {"gru": gru, "lstm": lstm, "nbeats": nbeats, "transformer": transformer}
-TRAINABLE = {"gru", "lstm", "nbeats"}
 
 
 def kernel(kind: str):
