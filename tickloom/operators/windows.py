@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import join_small
 from tickloom.session import checkpoint_root
 
 DEFAULT_BLOCK_ROWS = 2048
@@ -46,7 +47,9 @@ def positions(df: DataFrame, series: list[str], order: str, n_ranges: int | None
     before = Window.partitionBy(*series).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(*series, "_piece", "_r0",
                             F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    return (ranged.join(offsets, [*series, "_piece"])
+    # One offset row per (series, range piece): broadcast that side after a
+    # size check, so the rows keep their range partitioning.
+    return (join_small(ranged, offsets, [*series, "_piece"])
             .withColumn("pos", (F.col("_off") + F.col("_rid") - F.col("_r0")).cast("long"))
             .drop("_rid", "_piece", "_r0", "_off"))
 
