@@ -142,6 +142,13 @@ def test_blocked_windows_equal_plain_windows(spark):
         sorted((r.sample_idx, r.x, r.y) for r in plain.collect())
 
 
+def test_positions_keep_the_range_partitioning(spark):
+    df = spark.range(5000).select(F.lit("a").alias("s"), (F.col("id") * 3).alias("t"))
+    pos = W.positions(df, ["s"], "t", n_ranges=5)
+    assert pos.rdd.getNumPartitions() == 5
+    assert sorted((r.t, r.pos) for r in pos.collect()) == [(3 * i, i) for i in range(5000)]
+
+
 def test_positional_code_golden(spark):
     df = spark.createDataFrame([Row(x=[[0.0] * 4, [0.0] * 4])])
     got = df.select(W.add_positional_encoding(F.col("x"), 4).alias("p")).collect()[0].p[1]

@@ -144,6 +144,26 @@ def test_gradients_match_finite_differences(kind, mod, cfg):
         assert not G[f"blocks.{last}.backcast_linear.weight"].any()
 
 
+@pytest.mark.parametrize("kind,mod,cfg", GRAD_CASES[:5], ids=["gru", "bigru", "lstm", "nbeats", "transformer"])
+def test_scoring_pass_equals_training_pass(kind, mod, cfg):
+    # Scoring takes in-place and last-position shortcuts; the training pass
+    # computes every position and keeps its cache.
+    rng = np.random.default_rng(5)
+    P = _random_params(kind, cfg, rng)
+    X = rng.normal(size=(9, 4, 2))
+    full, _ = mod.forward(P, cfg, X, keep=True)
+    assert np.allclose(mod.forward(P, cfg, X), full, rtol=1e-13, atol=1e-13)
+
+
+def test_spread_keeps_every_row_over_enough_tasks(spark):
+    df = spark.range(1000).withColumn("k", F.col("id") % 7).coalesce(1)
+    out = SC.spread(df, ["k", "id"])
+    assert out.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in out.select("id").collect()) == list(range(1000))
+    assert SC.spread(df, rows=10 * SC.ROWS_PER_TASK * spark.sparkContext.defaultParallelism,
+                     work_per_row=2).rdd.getNumPartitions() == 20 * spark.sparkContext.defaultParallelism
+
+
 def test_spark_scoring_equals_direct_kernel(spark, sf0001):
     ckpts = spark.read.parquet(f"{sf0001}/checkpoints.parquet").where(F.col("ckpt_id") >= 6)
     models = CK.load_models(ckpts)
