@@ -153,3 +153,11 @@ def test_positional_code_golden(spark):
     df = spark.createDataFrame([Row(x=[[0.0] * 4, [0.0] * 4])])
     got = df.select(W.add_positional_encoding(F.col("x"), 4).alias("p")).collect()[0].p[1]
     assert [round(v, 8) for v in got] == [0.84147098, 0.54030231, 0.00999983, 0.99995]
+
+
+def test_column_profile_counts_nan_once_and_text_exactly(spark):
+    from tickloom.operators import quality as Q
+    rows = [(float("nan"), "a"), (float("nan"), "A"), (-0.0, "a "), (0.0, None), (None, "a"), (1.5, "a")]
+    df = spark.createDataFrame(rows, "v double, s string")
+    got = {r.column_name: (r.rows, r.nulls, r.nans, r.distinct_values) for r in Q.column_profile(df).collect()}
+    assert got == {"v": (6, 1, 2, 3), "s": (6, 1, 0, 3)}
