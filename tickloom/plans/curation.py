@@ -67,18 +67,23 @@ def bars_daily_etl(spark: SparkSession, root: str, out: str | None = None,
     ``quarantine/`` and each day's summary under ``run_log/``. All three are
     partitioned by day and replaced per day, so rerunning a day (``load_dates``)
     rewrites only that day. Clean current bars are the clean current records over
-    all stored days. Each day is clustered into one task before writing, so a
-    day becomes one file rather than one per input split.
+    all stored days. Records are range-partitioned by (day, bar id) before
+    writing: a small day stays in one task and one file, and a large day is
+    split over tasks in proportion to its size, so no day runs through one task.
     """
     out = out or work_dir(spark, "daily_etl")
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     raw = raw_bars(spark, root).withColumn("load_date", F.to_date("loaded_at"))
     if load_dates:
-        raw = raw.where(F.col("load_date").isin(load_dates))
+        # The range on loaded_at reaches the Parquet scan; the day test is exact.
+        lo = dt.datetime.combine(min(load_dates), dt.time())
+        hi = dt.datetime.combine(max(load_dates) + dt.timedelta(days=1), dt.time())
+        raw = raw.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi))
+                        & F.col("load_date").isin(load_dates))
     records = (raw.drop("vendor_note").withColumn("reasons", B.reasons_expr())
                .dropDuplicates(["bar_id"])
                .withColumn("is_valid", F.size("reasons") == 0)
-               .repartition("load_date")
+               .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "load_date", "bar_id")
                .persist(StorageLevel.MEMORY_AND_DISK))
     write_table(records, f"{out}/records", ["load_date"], replace_partitions=True)
     write_table(records.where(~F.col("is_valid")).select("bar_id", "reasons", "load_date"),
