@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import licenses, packing, quality, secret_scan
+from tickloom.llm import licenses, near_duplicates, packing, quality, secret_scan
 from tickloom.sources.tables import read_table
 
 GOOD_FROM = 0.3
@@ -60,3 +60,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *map(count, base),
         F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(base))).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their word pairs."""
+    return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"), width=2)
