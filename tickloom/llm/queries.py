@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import licenses, near_duplicates, packing, quality, secret_scan
+from tickloom.llm import licenses, line_dedup, near_duplicates, packing, quality, secret_scan
 from tickloom.sources.tables import read_table
 
 GOOD_FROM = 0.3
@@ -65,3 +65,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 percent of their word pairs."""
     return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"), width=2)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly equal an earlier line of any document."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
