@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import licenses, line_dedup, near_duplicates, packing, quality, secret_scan
+from tickloom.llm import (embedding_dedup, licenses, line_dedup, near_duplicates, packing, quality, secret_scan,
+                          sharding, vector_search)
 from tickloom.sources.tables import read_table
 
 GOOD_FROM = 0.3
@@ -70,3 +71,25 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that nearly equal an earlier line of any document."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards with equally many documents, where documents with equal texts share a shard."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, folder, "documents").select(
+        F.col("doc_id").alias("id"), F.unhex(F.md5("text")).alias("link"),
+        (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.balanced_shards(docs).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equally labelled vectors linked by a cosine of at least 0.93."""
+    return embedding_dedup.link_near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth."""
+    rows = read_table(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(rows, rows.where("vec_id % 50 = 0"))
