@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import (embedding_dedup, licenses, line_dedup, near_duplicates, packing, quality, secret_scan,
-                          sharding, vector_search)
+                          segmentation, sharding, vector_search)
 from tickloom.sources.tables import read_table
 
 GOOD_FROM = 0.3
@@ -93,3 +93,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth."""
     rows = read_table(spark, folder, "embeddings")
     return vector_search.nearest_vectors(rows, rows.where("vec_id % 50 = 0"))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct segmentations of every document, for training that varies the tokens of a text."""
+    return segmentation.sample_segmentations(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
