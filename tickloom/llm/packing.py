@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -60,6 +61,12 @@ class WordTokenizer:
         return [head + b"".join(map(self.known.__getitem__, w[1:])) for head, w in zip(heads, words)]
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 class OpenSequences:
     """Open sequences by free space: bit f of ``spaces`` is set while one with f free tokens is open."""
 
@@ -120,7 +127,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
         T.StructField("offset", T.LongType())])
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer_path)
+        words = word_tokenizer(tokenizer_path)
         sequences = OpenSequences(length, most_open)
         task = TaskContext.get().partitionId() << 33
         end = end_id.to_bytes(4, "little")
