@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
 from tickloom.llm.vector_graphs import LayeredGraph
-from tickloom.llm.vector_shards import cosines, pack_shards, unit, unpack, usable
+from tickloom.llm.vector_shards import cosines, one_task_each, pack_shards, unit, unpack, usable
 from tickloom.session import checkpoint_root, ship_package
 
 FIRST_BEAM = 64
@@ -111,7 +111,8 @@ def link_near_vectors(rows: DataFrame, least: float = 0.93, id_col: str = "vec_i
         linked = np.flatnonzero(counts)
         return pa.table({"id": everyone[linked], "near": smallest[linked], "links": counts[linked].astype(np.int64)})
 
-    found = lower.groupBy("part", "i", "j").cogroup(upper.groupBy("part", "i", "j")).applyInArrow(
+    grouped = lambda packed: one_task_each(packed, "part", "i", "j").groupBy("part", "i", "j")
+    found = grouped(lower).cogroup(grouped(upper)).applyInArrow(
         compare, "id long, near long, links long").checkpoint()
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("near").alias("b")))

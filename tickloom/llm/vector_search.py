@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.vector_graphs import beam_search, pruned_graph
-from tickloom.llm.vector_shards import cosines, pack_shards, unit, unpack, usable
+from tickloom.llm.vector_shards import cosines, one_task_each, pack_shards, unit, unpack, usable
 from tickloom.session import checkpoint_root, ship_package
 
 LINKS = 32
@@ -70,7 +70,8 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 5, beam: int =
         best = np.arange(len(row)) - np.searchsorted(row, row) < k
         return pa.table([query_ids[row[best]], ids[place[best]], score[best]], schema=schema)
 
-    found = left.groupBy("part", "i", "j").cogroup(right.groupBy("part", "i", "j")).applyInArrow(
+    grouped = lambda packed: one_task_each(packed, "part", "i", "j").groupBy("part", "i", "j")
+    found = grouped(left).cogroup(grouped(right)).applyInArrow(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

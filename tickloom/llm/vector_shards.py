@@ -42,7 +42,12 @@ def pack_shards(rows: DataFrame, graph: Callable[[np.ndarray], np.ndarray] | Non
                         schema=pa.schema([("part", pa.string()), ("shard", pa.int64()), ("shards", pa.int64()),
                                           ("ids", pa.binary()), ("vectors", pa.binary()), ("graph", pa.binary())]))
 
-    return dealt.groupBy("part", "shard").applyInArrow(pack, PACKED)
+    return one_task_each(dealt, "part", "shard").groupBy("part", "shard").applyInArrow(pack, PACKED)
+
+
+def one_task_each(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread groups over all shuffle partitions: they are few bytes but long work, so small ones must not be merged."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
