@@ -14,6 +14,7 @@ frequencies fall with their rank, a piece of rank r weighs 1 / (r + 1).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from tickloom.session import ship_package
 
 SPACE = "▁"
 LONGEST = 16  # characters of a piece; longer words are cut into stretches of this length
-BLOCK_CHARS = 3 << 20
+BLOCK_CHARS = 1 << 19
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -86,6 +87,12 @@ class Vocabulary:
         return found
 
 
+@cache
+def vocabulary(model_file: str) -> Vocabulary:
+    """One vocabulary for each Python worker."""
+    return Vocabulary(model_file)
+
+
 class Lattice:
     """All segmentations of many stretches of text, which lie one after another in ``text``.
 
@@ -293,7 +300,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int
         T.StructField("log_inclusion", T.DoubleType())])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Vocabulary(model_file)
+        words = vocabulary(model_file)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             keys = pd.util.hash_array(np.array([f"{seed}:{i}" for i in batch.column(0).to_pylist()], dtype=object))
@@ -321,7 +328,7 @@ def decode(samples: DataFrame, model_file: str, pieces_col: str = "pieces", text
     at = samples.columns.index(pieces_col)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Vocabulary(model_file).model
+        model = vocabulary(model_file).model
         for batch in batches:
             texts = [None if p is None else model.decode(p) for p in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
