@@ -24,3 +24,21 @@ def test_day_totals_stored_rows_and_rerun(spark, odd):
     assert [(r.load_date, r.records, r.errors) for r in again] == \
         [(day, first[day].records, first[day].errors)]
     assert spark.read.parquet(f"{out}/records").count() == sum(per_day.values())
+
+
+def test_clean_bars_are_published_and_mended_records_leave_quarantine(spark, odd, tmp_path):
+    rows = C.raw_bars(spark, odd)
+    bad = C.bar_rules_check(spark, odd).where("not is_valid").first().bar_id
+    for name, bars in (("before", rows), ("after", rows.where(F.col("bar_id") != bad))):
+        bars.write.parquet(str(tmp_path / name / "bars.parquet"))
+    day = rows.where(F.col("bar_id") == bad).select(F.to_date("loaded_at").alias("d")).first().d
+    out = str(tmp_path / "out")
+    C.bars_daily_etl(spark, str(tmp_path / "before"), out=out)
+    key = ["instrument_id", "bar_interval", "bar_ts", "bar_id"]
+    published = lambda: {tuple(r) for r in spark.read.parquet(f"{out}/clean_bars").select(*key).collect()}
+    assert published() == {tuple(r) for r in C.bars_clean(spark, odd).select(*key).collect()}
+    quarantined = lambda: spark.read.parquet(f"{out}/quarantine").where(F.col("bar_id") == bad).count()
+    assert quarantined() == 1
+    C.bars_daily_etl(spark, str(tmp_path / "after"), out=out, load_dates=[day])
+    assert quarantined() == 0
+    assert published() == {tuple(r) for r in C.bars_clean(spark, str(tmp_path / "after")).select(*key).collect()}

@@ -30,11 +30,6 @@ def uniform(seed, salt: str, *keys) -> Column:
     return F.conv(hex13, 16, 10).cast("double") / F.lit(TWO_POW_52)
 
 
-def uniform_int(seed, salt: str, n: int, *keys) -> Column:
-    """A repeatable uniform integer in 0 .. n-1."""
-    return F.floor(uniform(seed, salt, *keys) * F.lit(float(n))).cast("long")
-
-
 def uniform_of_text(text: Column) -> Column:
     """A repeatable uniform draw in [0, 1) keyed on an already-built text."""
     return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("double") / F.lit(TWO_POW_52)

@@ -96,7 +96,7 @@ def current_records(raw: DataFrame, values: list[str]) -> DataFrame:
                .groupBy(*BAR_KEY)
                .agg(best.alias("_cur"),
                     F.min("loaded_at").alias("first_loaded_at"),
-                    F.count_distinct("bar_id").alias("_ids")))
+                    F.size(F.collect_set("bar_id")).alias("_ids")))
     return grouped.select(*BAR_KEY, *[F.col(f"_cur.{c}").alias(c) for c in values],
                           "first_loaded_at", "_ids")
 

@@ -75,4 +75,5 @@ def save(ckpts: DataFrame, path: str) -> None:
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*[c for c in CKPT_COLUMNS], "saved_at")
+    # The id comes back from folder names, so its type has to be restored.
+    return spark.read.parquet(path).withColumn("ckpt_id", F.col("ckpt_id").cast("long")).select(*CKPT_COLUMNS, "saved_at")

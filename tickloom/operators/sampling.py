@@ -28,7 +28,8 @@ def random_rank(df: DataFrame, keys: list[str], seed, salt: str, n_rows: int,
     ``n_rows`` is the size of the largest group (it only sets the bucket count).
     """
     group = group or []
-    k = max(1, math.ceil(n_rows / rows_per_bucket))
+    # At least two buckets for each core, so that ranking keeps the cluster busy; ranks do not depend on them.
+    k = max(2 * df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_bucket))
     drawn = df.withColumn("_u", uniform(seed, salt, *keys)) if not group else df.withColumn(
         "_u", uniform(seed, salt, *group, *keys))
     # The draws are read twice (bucket counts and rows); a checkpoint of these

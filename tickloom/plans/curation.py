@@ -63,11 +63,10 @@ def bars_daily_etl(spark: SparkSession, root: str, out: str | None = None,
     """Daily ETL by load date.
 
     Every distinct record of a day is stored with its rule result under
-    ``records/load_date=...``, failing ones with their reasons under
-    ``quarantine/`` and each day's summary under ``run_log/``. All three are
-    partitioned by day and replaced per day, so rerunning a day (``load_dates``)
-    rewrites only that day. Clean current bars are the clean current records over
-    all stored days. Records are range-partitioned by (day, bar id) before
+    ``records/load_date=...`` and each day's summary under ``run_log/``. Both are
+    partitioned by day, so rerunning a day (``load_dates``) replaces only that
+    day. ``quarantine/`` holds the failing records with their reasons and
+    ``clean_bars/`` the clean current bars, over all days stored so far. Records are range-partitioned by (day, bar id) before
     writing: a small day stays in one task and one file, and a large day is
     split over tasks in proportion to its size, so no day runs through one task.
     """
@@ -86,8 +85,10 @@ def bars_daily_etl(spark: SparkSession, root: str, out: str | None = None,
                .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "load_date", "bar_id")
                .persist(StorageLevel.MEMORY_AND_DISK))
     write_table(records, f"{out}/records", ["load_date"], replace_partitions=True)
-    write_table(records.where(~F.col("is_valid")).select("bar_id", "reasons", "load_date"),
-                f"{out}/quarantine", ["load_date"], replace_partitions=True)
+    # Both follow from the stored records of all days, so nothing outlives the record that caused it.
+    stored = spark.read.parquet(f"{out}/records")
+    write_table(stored.where(~F.col("is_valid")).select("bar_id", "reasons", "load_date"), f"{out}/quarantine")
+    write_table(B.clean_bars(stored), f"{out}/clean_bars")
     summary = Q.quality_by(records.select("load_date", "is_valid"), ["load_date"]).select(
         "load_date", run_name("etl", F.lit(started)).alias("run_name"), F.lit("success").alias("status"),
         "records", "errors", "rows_processed", "data_quality_score")
