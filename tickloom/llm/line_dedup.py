@@ -37,18 +37,24 @@ def _without_runs(lines: DataFrame) -> DataFrame:
     Lines one character apart in length must be cut alike, so each line is also cut as if
     it had one character more; ``as_long`` is the length that it is cut for.
     """
-    n, variants = F.length("line"), []
-    for more in (0, 1):
-        for run in range(RUNS):
-            as_long = n + more
-            start, end = F.floor(as_long * run / RUNS).cast("int"), F.floor(as_long * (run + 1) / RUNS).cast("int")
-            tail = as_long - end
-            key = F.xxhash64(as_long, F.lit(run), F.substring("line", F.lit(1), start),
-                             F.substring("line", n - tail + 1, tail))
-            variants.append(F.struct(key.alias("key"), start.alias("start"), end.alias("end"),
-                                     F.lit(bool(more)).alias("shorter")))
-    return lines.select("id", "line_no", "line", F.explode(F.array(*variants)).alias("v")).select(
-        "id", "line_no", "line", "v.*")
+    n = F.length("line")
+    cut = lambda length, k: F.floor(length * k / RUNS).cast("int")
+    hashed = lambda length, k, shift=0: F.xxhash64(
+        F.substring("line", cut(length, k) + 1 - shift, cut(length, k + 1) - cut(length, k)))
+    # The runs of a line; then, as if it had one character more, those before and those after the missing run.
+    runs = ([hashed(n, k) for k in range(RUNS)] + [hashed(n + 1, k) for k in range(RUNS - 1)]
+            + [hashed(n + 1, k, 1) for k in range(1, RUNS)])
+    variants = []
+    for missing in range(RUNS):
+        others = [k for k in range(RUNS) if k != missing]
+        shorter = [RUNS + k if k < missing else 2 * RUNS - 2 + k for k in others]
+        for as_long, kept in ((n, others), (n + 1, shorter)):
+            variants.append(F.struct(
+                F.xxhash64(as_long, F.lit(missing), *[F.col("runs")[k] for k in kept]).alias("key"),
+                cut(as_long, missing).alias("start"), cut(as_long, missing + 1).alias("end"),
+                F.lit(kept is shorter).alias("shorter")))
+    return lines.withColumn("runs", F.array(*runs)).select(
+        "id", "line_no", "line", F.explode(F.array(*variants)).alias("v")).select("id", "line_no", "line", "v.*")
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
