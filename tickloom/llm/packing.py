@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,6 +24,16 @@ from tickloom.session import ship_package
 MAX_KNOWN_WORDS = 1 << 20
 # A blank before a visible character always begins a token of a byte-level BPE.
 WORD_START = re.compile(r" (?=[\w!-~])")
+# So does a line break after a visible character. Where all are such, each gets a blank before it to be cut at.
+WORD_OR_LINE_START = re.compile(r" (?=[\w!-~\n])")
+OTHER_BREAK = re.compile(r"\n(?<![\w!-~]\n)")
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text. All but the first have lost the blank before them, or start with a line break."""
+    if OTHER_BREAK.search(text):
+        return WORD_START.split(text)
+    return WORD_OR_LINE_START.split(text.replace("\n", " \n"))
 
 
 class WordTokenizer:
@@ -43,13 +54,11 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [WORD_START.split(text) for text in texts]
+        words = [split_words(text) for text in texts]
         heads = self._ids([w[0] for w in words])
         new = list(set().union(*words) - self.known.keys())
         if len(self.known) + len(new) > self.max_words:
@@ -57,7 +66,7 @@ class WordTokenizer:
             new = list(set().union(*words))
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            self.known.update(zip(part, self._ids([" " + w for w in part])))
+            self.known.update(zip(part, self._ids([w if w[:1] == "\n" else " " + w for w in part])))
         return [head + b"".join(map(self.known.__getitem__, w[1:])) for head, w in zip(heads, words)]
 
 
