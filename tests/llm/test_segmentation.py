@@ -32,9 +32,9 @@ def test_samples_are_distinct_and_decode_to_their_text(spark, model):
 
 
 def test_pairs_come_as_often_as_sampling_without_replacement_says(model):
-    words, n = segmentation.Vocabulary(model), 30_000
+    lattice, n = segmentation.lattice_of(model), 30_000
     drawn, chance = defaultdict(list), {}
-    for row, _, ids, log_p, _ in segmentation.sample_block(words, ["in is"] * n, np.arange(n).astype(np.uint64), 2):
+    for row, _, ids, log_p, _ in segmentation.sample_block(lattice, ["in is"] * n, np.arange(n).astype(np.uint64), 2):
         drawn[row].append(tuple(ids.tolist()))
         chance[drawn[row][-1]] = np.exp(log_p)
     assert sum(chance.values()) == pytest.approx(1, abs=1e-3)

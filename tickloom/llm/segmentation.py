@@ -27,6 +27,8 @@ from tickloom.session import ship_package
 SPACE = "▁"
 LONGEST = 16  # characters of a piece; longer words are cut into stretches of this length
 BLOCK_CHARS = 1 << 19
+LATTICE_CHARS = 1 << 20
+NOTHING, PREFIX = -1, -2  # instead of a piece: no piece begins like this; only longer pieces do
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -51,76 +53,105 @@ class Vocabulary:
         self.model = SentencePieceProcessor(model_file=model_file)
         size = self.model.get_piece_size()
         self.bytes = np.zeros(256, dtype=np.int64)
-        self.ids, self.hashes = np.full(self.SLOTS, -1, dtype=np.int32), np.zeros(self.SLOTS, dtype=np.uint64)
+        self.ids, self.hashes = np.full(self.SLOTS, NOTHING, dtype=np.int32), np.zeros(self.SLOTS, dtype=np.uint64)
         self.weights = np.full(size + 1, -np.log(size + 1.0))
+        self.cut_lines = not any("\n" in self.model.id_to_piece(k) for k in range(size))
         for k in range(size):
             piece = self.model.id_to_piece(k)
             if self.model.is_byte(k):
                 self.bytes[int(piece[3:5], 16)] = k
             elif not (self.model.is_control(k) or self.model.is_unknown(k) or SPACE in piece[1:] or len(piece) > LONGEST):
-                code = self.hash_of(piece)
-                slot = int(code >> np.uint64(42))
-                while self.ids[slot] >= 0:
-                    slot = (slot + 1) % self.SLOTS
-                self.ids[slot], self.hashes[slot] = k, code
+                self._put(piece, k)
                 self.weights[k] = -np.log1p(-self.model.get_score(k))
 
-    @staticmethod
-    def hash_of(piece: str) -> np.uint64:
-        code = np.zeros(1, dtype=np.uint64)
-        for character in piece:
-            code = (code + np.uint64(ord(character) + 1)) * _ODD
-            code ^= code >> np.uint64(31)
-        return code[0]
+    def _put(self, piece: str, k: int) -> None:
+        """Store a piece, and its beginnings as prefixes."""
+        code, wide, odd = 0, (1 << 64) - 1, int(_ODD)
+        for size, character in enumerate(piece, 1):
+            code = (code + ord(character) + 1) * odd & wide
+            code ^= code >> 31
+            slot = code >> 42
+            while self.ids[slot] != NOTHING and int(self.hashes[slot]) != code:
+                slot = (slot + 1) % self.SLOTS
+            self.hashes[slot] = code
+            if size == len(piece):
+                self.ids[slot] = k
+            elif self.ids[slot] == NOTHING:
+                self.ids[slot] = PREFIX
+
+    def stretches(self, text: str) -> list[str]:
+        """A text cut before spaces and after line breaks, which no piece goes across, and at ``LONGEST`` characters."""
+        if not text:
+            return []
+        text = SPACE + text.replace(" ", " " + SPACE)
+        words = list(filter(None, (text.replace("\n", "\n ") if self.cut_lines else text).split(" ")))
+        if max(map(len, words)) > LONGEST:
+            cut = lambda word: [word[c:c + LONGEST] for c in range(0, len(word), LONGEST)]
+            words = [part for word in words for part in ((word,) if len(word) <= LONGEST else cut(word))]
+        return words
 
     def find(self, codes: np.ndarray) -> np.ndarray:
-        """The piece of each hash, or -1."""
+        """The piece of each hash, ``PREFIX`` or ``NOTHING``."""
         slots = (codes >> np.uint64(42)).astype(np.int64)
-        found, waiting = np.full(len(codes), -1, dtype=np.int64), np.arange(len(codes))
+        found = self.ids[slots]
+        waiting = np.flatnonzero((found != NOTHING) & (self.hashes[slots] != codes))
         while len(waiting):
-            at = slots[waiting]
-            ids = self.ids[at]
-            hit = (self.hashes[at] == codes[waiting]) & (ids >= 0)
-            found[waiting[hit]] = ids[hit]
-            waiting = waiting[~hit & (ids >= 0)]
-            slots[waiting] = (slots[waiting] + 1) % self.SLOTS
+            slots[waiting] = at = (slots[waiting] + 1) % self.SLOTS
+            found[waiting] = ids = self.ids[at]
+            waiting = waiting[(ids != NOTHING) & (self.hashes[at] != codes[waiting])]
         return found
 
 
-@cache
-def vocabulary(model_file: str) -> Vocabulary:
-    """One vocabulary for each Python worker."""
-    return Vocabulary(model_file)
-
-
 class Lattice:
-    """All segmentations of many stretches of text, which lie one after another in ``text``.
+    """All segmentations of every stretch of text met so far, which lie one after another in ``text``.
 
     ``chosen[p, n]`` is the probability that a segmentation with a cut at p goes on with
     the piece of n + 1 characters, and ``reached`` sums it up. A character without a
-    piece stands for its bytes.
+    piece stands for its bytes. Words recur, so stretches are kept from block to block
+    until ``LATTICE_CHARS`` are full; then the lattice starts anew.
     """
 
-    def __init__(self, words: Vocabulary, stretches: list[str]):
-        self.sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
-        self.text = np.frombuffer("".join(stretches).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        n = len(self.text)
-        left = np.repeat(self.starts + self.sizes, self.sizes) - np.arange(n)  # characters to the end
-        self.ends = left + np.arange(n)
-        self.pieces = np.full((n, LONGEST), -1, dtype=np.int32)
-        weight = np.full((n, LONGEST), -np.inf, dtype=np.float32)
+    def __init__(self, words: Vocabulary):
+        self.words = words
+        self._clear(LATTICE_CHARS)
+
+    def _clear(self, room: int) -> None:
+        self.places, self.used = {}, 0
+        self.text, self.ends = np.empty(room, dtype=np.uint32), np.empty(room, dtype=np.int64)
+        self.pieces = np.empty((room, LONGEST), dtype=np.int32)
+        self.chosen, self.reached = (np.empty((room, LONGEST), dtype=np.float32) for _ in range(2))
+
+    def starts(self, stretches: list[str]) -> np.ndarray:
+        """Where each stretch begins in ``text``."""
+        new = list(set(stretches).difference(self.places))
+        if self.used + sum(map(len, new)) > len(self.text):
+            new = list(set(stretches))
+            self._clear(max(LATTICE_CHARS, sum(map(len, new))))
+        if new:
+            self._add(new)
+        return np.fromiter(map(self.places.__getitem__, stretches), np.int64, len(stretches))
+
+    def _add(self, stretches: list[str]) -> None:
+        words, sizes = self.words, np.fromiter(map(len, stretches), np.int64, len(stretches))
+        text = np.frombuffer("".join(stretches).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        n, stops = len(text), np.cumsum(sizes)
+        left = np.repeat(stops, sizes) - np.arange(n)  # characters to the end
+        own = slice(self.used, self.used + n)
+        pieces, weight = self.pieces[own], self.chosen[own]
+        pieces[:], weight[:] = -1, -np.inf
         codes, at = np.zeros(n, dtype=np.uint64), np.arange(n)
         for size in range(1, LONGEST + 1):
             at = at[left[at] >= size]
-            code = (codes[at] + self.text[at + size - 1].astype(np.uint64) + np.uint64(1)) * _ODD
+            code = (codes[at] + text[at + size - 1].astype(np.uint64) + np.uint64(1)) * _ODD
             codes[at] = code ^ (code >> np.uint64(31))
             ids = words.find(codes[at])
-            self.pieces[at, size - 1] = ids
-            weight[at[ids >= 0], size - 1] = words.weights[ids[ids >= 0]]
-        lone = self.pieces[:, 0] < 0
+            hit = ids >= 0
+            pieces[at[hit], size - 1] = ids[hit]
+            weight[at[hit], size - 1] = words.weights[ids[hit]]
+            at = at[ids != NOTHING]
+        lone = pieces[:, 0] < 0
         weight[lone, 0] = words.weights[-1]
-        self.pieces[lone, 0] = np.where(self.text[lone] < 128, words.bytes[np.minimum(self.text[lone], 127)], -1)
+        pieces[lone, 0] = np.where(text[lone] < 128, words.bytes[np.minimum(text[lone], 127)], -1)
         after = np.zeros(n + LONGEST + 1)  # log-sum of all segmentations from a cut to the end of the stretch
         for distance in range(1, LONGEST + 1):
             p = np.flatnonzero(left == distance)
@@ -130,7 +161,16 @@ class Lattice:
             after[p] = np.log(sums)
             weight[p, :distance] = total / sums[:, None]
             weight[p, distance:] = 0
-        self.chosen, self.reached = weight, np.cumsum(weight, axis=1)
+        self.text[own], self.ends[own] = text, self.used + left + np.arange(n)
+        np.cumsum(weight, axis=1, out=self.reached[own])
+        self.places.update(zip(stretches, (self.used + stops - sizes).tolist()))
+        self.used += n
+
+
+@cache
+def lattice_of(model_file: str) -> Lattice:
+    """One lattice for each Python worker."""
+    return Lattice(Vocabulary(model_file))
 
 
 class Paths:
@@ -156,7 +196,8 @@ def _dive(lattice: Lattice, seeds, doc, at, sample: int, value, head=None) -> Pa
         p = now[active]
         draw = _uniform(seeds[doc[active]], order[active], sample * 64 + step)
         reached = lattice.reached[p]
-        size = 1 + np.count_nonzero(reached <= (draw.astype(np.float32) * reached[:, -1])[:, None], axis=1)
+        passed = (reached <= (draw.astype(np.float32) * reached[:, -1])[:, None]).view(np.uint64)
+        size = 1 + np.bitwise_count(passed).astype(np.int64) @ np.ones(passed.shape[1], np.int64)  # a byte for each size
         size = np.minimum(size, lattice.ends[p] - p)
         columns.append((active, p, size))
         now[active] = p + size
@@ -247,18 +288,14 @@ def _next(lattice: Lattice, seeds, paths: list[Paths], doc_words, word_starts, s
     return _dive(lattice, seeds, doc[order], at[order], sample, top, [c[sort] for c in head] + [settled])
 
 
-def sample_block(words: Vocabulary, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple]:
+def sample_block(lattice: Lattice, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple]:
     """(row, sample, ids, log-probability, log of the inclusion probability) of up to ``k`` segmentations of each text."""
     stretches, counts = [], []
     for text in texts:
         before = len(stretches)
-        for word in text.split(" ") if text else ():
-            word = SPACE + word
-            stretches += [word] if len(word) <= LONGEST else [word[c:c + LONGEST] for c in range(0, len(word), LONGEST)]
+        stretches += lattice.words.stretches(text)
         counts.append(len(stretches) - before)
-    codes, distinct = pd.factorize(np.array(stretches, dtype=object))
-    lattice = Lattice(words, list(distinct))
-    doc, at = np.repeat(np.arange(len(texts)), counts), lattice.starts[codes] if len(codes) else np.empty(0, np.int64)
+    doc, at = np.repeat(np.arange(len(texts)), counts), lattice.starts(stretches)
     value = -np.log(-np.log(_uniform(seeds, 0, 60)))
     paths = [_dive(lattice, seeds, doc, at, 0, value)]
     while len(paths) < k and (found := _next(lattice, seeds, paths, doc, at, len(paths))):
@@ -277,7 +314,7 @@ def sample_block(words: Vocabulary, texts: list[str], seeds: np.ndarray, k: int)
             own = ids[spans[row]:spans[row + 1]]
             if len(own) and own.min() < 0:
                 characters = lattice.text[path.at[spans[row]:spans[row + 1]]]
-                own = np.concatenate([[i] if i >= 0 else words.bytes[list(chr(c).encode("utf-8", "replace"))]
+                own = np.concatenate([[i] if i >= 0 else lattice.words.bytes[list(chr(c).encode("utf-8", "replace"))]
                                       for i, c in zip(own, characters)])
             # Sums over a block carry rounding errors that depend on the other texts in it; these digits don't.
             yield row, number, own.astype(np.int32), round(float(path.log_p[row]), 6), round(float(included[row]), 6)
@@ -300,7 +337,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int
         T.StructField("log_inclusion", T.DoubleType())])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(model_file)
+        lattice = lattice_of(model_file)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             keys = pd.util.hash_array(np.array([f"{seed}:{i}" for i in batch.column(0).to_pylist()], dtype=object))
@@ -309,7 +346,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: int
                 size += len(text)
                 if size < BLOCK_CHARS and last < len(texts):
                     continue
-                rows, numbers, ids, log_p, included = zip(*sample_block(words, texts[first:last], keys[first:last], k))
+                rows, numbers, ids, log_p, included = zip(*sample_block(lattice, texts[first:last], keys[first:last], k))
                 offsets = np.r_[0, np.cumsum([len(i) for i in ids])].astype(np.int32)
                 pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays(
@@ -328,7 +365,7 @@ def decode(samples: DataFrame, model_file: str, pieces_col: str = "pieces", text
     at = samples.columns.index(pieces_col)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = vocabulary(model_file).model
+        model = lattice_of(model_file).words.model
         for batch in batches:
             texts = [None if p is None else model.decode(p) for p in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
