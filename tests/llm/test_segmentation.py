@@ -43,3 +43,23 @@ def test_pairs_come_as_often_as_sampling_without_replacement_says(model):
         for b, q in chance.items():
             if a != b:
                 assert pairs[a, b] / n == pytest.approx(p * q / (1 - p), abs=0.012)
+
+
+@pytest.mark.parametrize("text", ["internationalization", "in     it", "internationalization" * 100])
+def test_pieces_stand_anywhere_in_long_words_and_runs_of_spaces(model, text):
+    lattice, marked = segmentation.lattice_of(model), "▁" + text.replace(" ", "▁")
+    words = lattice.words
+    pieces = {words.model.id_to_piece(k): words.weights[k] for k in range(words.model.get_piece_size())
+              if not (words.model.is_byte(k) or words.model.is_control(k) or words.model.is_unknown(k))}
+    paths = [0.0]  # log-sum of the segmentations of every beginning
+    for end in range(1, len(marked) + 1):
+        paths.append(np.logaddexp.reduce([
+            paths[start] + pieces.get(marked[start:end], words.weights[-1] if end - start == 1 else -np.inf)
+            for start in range(max(0, end - 16), end)]))
+    n, crossing = 300, 0
+    for _, _, ids, log_p, _ in segmentation.sample_block(lattice, [text] * n, np.arange(n).astype(np.uint64), 2):
+        names = [words.model.id_to_piece(k) for k in ids.tolist()]
+        assert log_p == pytest.approx(sum(pieces[name] for name in names) - paths[-1], abs=1e-3)
+        ends = np.cumsum([len(name) for name in names])
+        crossing += 16 not in ends if " " not in text else "▁▁" in "".join(name for name in names if len(name) > 1)
+    assert crossing

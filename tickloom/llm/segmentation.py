@@ -13,6 +13,7 @@ frequencies fall with their rank, a piece of rank r weighs 1 / (r + 1).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,11 +26,12 @@ from pyspark.sql import types as T
 from tickloom.session import ship_package
 
 SPACE = "▁"
-LONGEST = 16  # characters of a piece; longer words are cut into stretches of this length
+LONGEST = 16  # characters of a piece
 BLOCK_CHARS = 1 << 19
 LATTICE_CHARS = 1 << 20
 NOTHING, PREFIX = -1, -2  # instead of a piece: no piece begins like this; only longer pieces do
 _ODD = np.uint64(0xD6E8FEB86659FD93)
+_WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 
 
 def _uniform(seeds: np.ndarray, *numbers) -> np.ndarray:
@@ -60,7 +62,8 @@ class Vocabulary:
             piece = self.model.id_to_piece(k)
             if self.model.is_byte(k):
                 self.bytes[int(piece[3:5], 16)] = k
-            elif not (self.model.is_control(k) or self.model.is_unknown(k) or SPACE in piece[1:] or len(piece) > LONGEST):
+            elif not (self.model.is_control(k) or self.model.is_unknown(k) or SPACE in piece.lstrip(SPACE)
+                      or len(piece) > LONGEST):
                 self._put(piece, k)
                 self.weights[k] = -np.log1p(-self.model.get_score(k))
 
@@ -80,15 +83,12 @@ class Vocabulary:
                 self.ids[slot] = PREFIX
 
     def stretches(self, text: str) -> list[str]:
-        """A text cut before spaces and after line breaks, which no piece goes across, and at ``LONGEST`` characters."""
+        """A text cut before words, with the spaces in front of them, and after line breaks: no piece goes across."""
         if not text:
             return []
-        text = SPACE + text.replace(" ", " " + SPACE)
-        words = list(filter(None, (text.replace("\n", "\n ") if self.cut_lines else text).split(" ")))
-        if max(map(len, words)) > LONGEST:
-            cut = lambda word: [word[c:c + LONGEST] for c in range(0, len(word), LONGEST)]
-            words = [part for word in words for part in ((word,) if len(word) <= LONGEST else cut(word))]
-        return words
+        text = SPACE + text.replace(" ", SPACE)
+        text = _WORD_START.sub(" " + SPACE, text) if SPACE * 2 in text else text.replace(SPACE, " " + SPACE)
+        return list(filter(None, (text.replace("\n", "\n ") if self.cut_lines else text).split(" ")))
 
     def find(self, codes: np.ndarray) -> np.ndarray:
         """The piece of each hash, ``PREFIX`` or ``NOTHING``."""
@@ -153,14 +153,19 @@ class Lattice:
         weight[lone, 0] = words.weights[-1]
         pieces[lone, 0] = np.where(text[lone] < 128, words.bytes[np.minimum(text[lone], 127)], -1)
         after = np.zeros(n + LONGEST + 1)  # log-sum of all segmentations from a cut to the end of the stretch
-        for distance in range(1, LONGEST + 1):
-            p = np.flatnonzero(left == distance)
-            total = np.exp(weight[p, :distance] + after[p[:, None] + np.arange(1, distance + 1)]
-                           * (np.arange(1, distance + 1) < distance))
+        by_size = np.argsort(sizes, kind="stable")
+        ends, shorter = stops[by_size], np.searchsorted(sizes[by_size], np.arange(sizes.max() + 1))
+        for distance in range(1, len(shorter)):
+            p = ends[shorter[distance]:] - distance
+            width = min(distance, LONGEST)
+            ahead = np.arange(1, width + 1)
+            total = weight[p, :width] + after[p[:, None] + ahead] * (ahead < distance)
+            most = total.max(axis=1)  # taken out, as sums over long stretches are too small for a float
+            total = np.exp(total - most[:, None])
             sums = total.sum(axis=1)
-            after[p] = np.log(sums)
-            weight[p, :distance] = total / sums[:, None]
-            weight[p, distance:] = 0
+            after[p] = most + np.log(sums)
+            weight[p, :width] = total / sums[:, None]
+            weight[p, width:] = 0
         self.text[own], self.ends[own] = text, self.used + left + np.arange(n)
         np.cumsum(weight, axis=1, out=self.reached[own])
         self.places.update(zip(stretches, (self.used + stops - sizes).tolist()))
@@ -194,7 +199,7 @@ def _dive(lattice: Lattice, seeds, doc, at, sample: int, value, head=None) -> Pa
     order = np.arange(len(doc)) - np.searchsorted(doc, doc)
     while len(active):
         p = now[active]
-        draw = _uniform(seeds[doc[active]], order[active], sample * 64 + step)
+        draw = _uniform(seeds[doc[active]], order[active], sample << 32 | step)
         reached = lattice.reached[p]
         passed = (reached <= (draw.astype(np.float32) * reached[:, -1])[:, None]).view(np.uint64)
         size = 1 + np.bitwise_count(passed).astype(np.int64) @ np.ones(passed.shape[1], np.int64)  # a byte for each size
@@ -296,7 +301,7 @@ def sample_block(lattice: Lattice, texts: list[str], seeds: np.ndarray, k: int)
         stretches += lattice.words.stretches(text)
         counts.append(len(stretches) - before)
     doc, at = np.repeat(np.arange(len(texts)), counts), lattice.starts(stretches)
-    value = -np.log(-np.log(_uniform(seeds, 0, 60)))
+    value = -np.log(-np.log(_uniform(seeds, 0, 60, 4)))
     paths = [_dive(lattice, seeds, doc, at, 0, value)]
     while len(paths) < k and (found := _next(lattice, seeds, paths, doc, at, len(paths))):
         paths.append(found)
