@@ -39,11 +39,12 @@ def test_line_dedup_equals_brute_force(spark):
         if d is not None and text is not None:
             left = []
             for line in text.split("\n"):
-                if len(line) < 20 or not any(
-                        abs(len(line) - len(s)) < 2 and (line == s or len(s) < 100 and edits(line, s) < 2 or len(s) > 100)
-                        for s in seen):
+                compared = len(line) >= 20 or any(map(str.isalnum, line))
+                if not compared or not any(
+                        line == s or min(len(line), len(s)) >= 20 and abs(len(line) - len(s)) < 2
+                        and (len(s) > 100 or edits(line, s) < 2) for s in seen):
                     left.append(line)
-                if len(line) >= 20:
+                if compared:
                     seen.append(line)
             left = "\n".join(left)
         expected[d] = left

@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line of the corpus, with at most one character changed.
+"""Remove lines that repeat an earlier line of the corpus, long ones also with one character changed.
 
 Lines within one edit of each other have an equal variant after one deletion. Emitting
 every variant of every line would multiply the text by its line length, so this is done
@@ -18,6 +18,7 @@ from tickloom.operators.joins import join_small
 from tickloom.session import checkpoint_root
 
 RUNS = 4
+WORDING = r"[\p{L}\p{N}]"
 
 
 def _place() -> Column:
@@ -85,19 +86,21 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 20, id_col: str = "d
                         text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines, and ``n_lines`` (left) and ``n_dropped``.
 
-    A line goes if an earlier one, by document id and then by place, is equal or one
-    character edit away, whether or not that one stays. Lines under ``least_chars`` characters
-    (headings, brackets, blank lines) always stay. ``n_lines`` counts the lines left that
-    have at least that many. A null text stays null and counts no lines. Rows that share an id
-    count as one document; rows without an id keep all their lines and are not compared.
+    A line goes if an earlier one, by document id and then by place, is equal, whether or not
+    that one stays. From ``least_chars`` characters on, it also goes if an earlier one is one
+    character edit away; in short lines, such an edit makes another word or number. Short lines
+    without a letter or digit (brackets, blank lines) always stay. ``n_lines`` counts the lines
+    left that have at least ``least_chars`` characters. A null text stays null and counts no
+    lines. Rows that share an id count as one document; rows without an id keep all their lines
+    and are not compared.
     An empty table gives an empty result; columns of ``docs`` with the new names are replaced.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("n_lines", "n_dropped")
     lines = (docs.where(F.col(id_col).isNotNull())
              .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-             .where(F.length("line") >= least_chars))
-    dropped = (_repeats(lines).union(_near_repeats(lines)).groupBy("id")
+             .where(F.col("line").rlike(WORDING) | (F.length("line") >= least_chars)))
+    dropped = (_repeats(lines).union(_near_repeats(lines.where(F.length("line") >= least_chars))).groupBy("id")
                .agg(F.collect_set("line_no").alias("_dropped")).withColumnRenamed("id", "_id"))
     joined = docs.join(dropped, F.col(id_col) == F.col("_id"), "left")
     all_lines = F.split(text_col, "\n")
