@@ -33,7 +33,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out repeated lines, and documents of which no full line is left."""
+    """Leave out repeated lines, and documents of which no line with a letter or digit is left."""
     return _documents(line_dedup.drop_repeated_lines(docs).where("n_dropped = 0 or n_lines > 0"))
 
 

@@ -5,6 +5,15 @@ import random
 import corpus_pipeline as pipeline
 
 
+def test_documents_stay_for_their_own_short_lines(spark):
+    shared = "One long line that all of these documents have."
+    texts = [shared, f"{shared}\nmilk\neggs", f"{shared}\n你好", f"{shared}\n}}\n", f"milk\n{shared}"]
+    docs = spark.createDataFrame([(k, t, None, "src", 7) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    kept = pipeline.without_repeated_lines(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in kept} == {0: shared, 1: "milk\neggs", 2: "你好"}
+
+
 def test_stages_take_effect(spark, tmp_path):
     rng = random.Random(1)
     word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(2, 9)))

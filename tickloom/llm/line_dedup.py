@@ -90,9 +90,8 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 20, id_col: str = "d
     that one stays. From ``least_chars`` characters on, it also goes if an earlier one is one
     character edit away; in short lines, such an edit makes another word or number. Short lines
     without a letter or digit (brackets, blank lines) always stay. ``n_lines`` counts the lines
-    left that have at least ``least_chars`` characters. A null text stays null and counts no
-    lines. Rows that share an id count as one document; rows without an id keep all their lines
-    and are not compared.
+    left that have a letter or digit. A null text stays null and counts no lines. Rows that share
+    an id count as one document; rows without an id keep all their lines and are not compared.
     An empty table gives an empty result; columns of ``docs`` with the new names are replaced.
     """
     checkpoint_root(docs.sparkSession)
@@ -105,9 +104,9 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 20, id_col: str = "d
     joined = docs.join(dropped, F.col(id_col) == F.col("_id"), "left")
     all_lines = F.split(text_col, "\n")
     left = F.filter(all_lines, lambda line, at: ~F.array_contains("_dropped", at))
-    long_lines = F.size(F.filter(F.split("_text", "\n"), lambda line: F.length(line) >= least_chars))
+    worded = F.size(F.filter(F.split("_text", "\n"), lambda line: line.rlike(WORDING)))
     some = F.col("_dropped").isNotNull()
     return (joined.withColumn("_text", F.when(some, F.array_join(left, "\n")).otherwise(F.col(text_col)))
-            .withColumn("n_lines", F.when(F.col("_text").isNull(), 0).otherwise(long_lines))
+            .withColumn("n_lines", F.when(F.col("_text").isNull(), 0).otherwise(worded))
             .withColumn("n_dropped", F.when(some, F.size("_dropped")).otherwise(0))
             .withColumn(text_col, F.col("_text")).select(*docs.columns, "n_lines", "n_dropped"))
