@@ -43,13 +43,21 @@ BASE_RULES = (
     # The same matches as [0-9a-f]+ of 16 or more characters, without a match for each short run.
     Rule("hex", r"[0-9a-f]{16,}", 16),
 )
-# Formats that issuers publish for their own tokens, and headers of private keys.
+# A private key goes from its header to its END line. Where that is missing, it ends with its base64 lines: long
+# ones, then a short one that fills its line. Lines may be indented, quoted or joined by escaped line breaks.
+_GAP = r"""(?:\\[nrt]|[\s"'\\+,;>#*|])*+"""
+_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+        r"""(?:[\sA-Za-z0-9+/="'\\,;:>#*|]|-(?!-))*+-----END [A-Z ]*PRIVATE KEY-----"""
+        rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\\"]*+)*+(?:{_GAP}[A-Za-z0-9+/]{{20,}}+={{0,2}}+)++"
+        r"""(?:["'\\+,;\x20\t]*?(?:\r?\n|\\n)[\x20\t"'>#*|]*+[A-Za-z0-9+/]++={0,2}+(?=[\x20\t]*+(?:[\r\n"'\\]|\Z)))?"""
+        r")?")
+# Formats that issuers publish for their own tokens, and private keys.
 ISSUER_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[baprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[0-9A-Za-z_-]{35}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    Rule("private-key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private-key", _KEY),
 )
 
 
