@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import (embedding_dedup, licenses, line_dedup, near_duplicates, packing, quality, secret_scan,
-                          segmentation, sharding, vector_search)
+from tickloom.llm import (embedding_dedup, fill_middle, lexical_search, licenses, line_dedup, near_duplicates, packing,
+                          quality, secret_scan, segmentation, sharding, vector_search)
 from tickloom.sources.tables import read_table
 
 GOOD_FROM = 0.3
@@ -98,3 +98,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct segmentations of every document, for training that varies the tokens of a text."""
     return segmentation.sample_segmentations(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The form of every document as a fill-in-the-middle example, with digests of it and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        digest(F.col("example")).alias("output_sha256"),
+        digest(fill_middle.original(F.col("example"), F.col("form"))).alias("restored_sha256"))
