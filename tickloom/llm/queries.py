@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import (embedding_dedup, fill_middle, lexical_search, licenses, line_dedup, near_duplicates, packing,
-                          quality, secret_scan, segmentation, sharding, vector_search)
+                          personal_data, pii_examples, quality, secret_scan, segmentation, sharding, vector_search)
 from tickloom.sources.tables import read_table
 
 GOOD_FROM = 0.3
@@ -113,3 +113,14 @@ def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
         digest(F.col("example")).alias("output_sha256"),
         digest(fill_middle.original(F.col("example"), F.col("form"))).alias("restored_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts by kind, all spans, and a digest of those found by rules."""
+    field = personal_data.train(pii_examples.labelled(spark))
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), field)
+    ruled = F.filter("spans", lambda s: s["by_rule"])
+    count = lambda kind: F.size(F.filter(ruled, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, personal_data.RULES), F.sha2(joined(ruled).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
