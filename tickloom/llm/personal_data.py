@@ -298,15 +298,9 @@ class Tagger:
             at = first[:n] + t
             own = scores[0][:, classes[at - 1]] + scores[1][:, classes[at]] + scores[2][:, classes[at + 1]]
             if t:
-                source = came_from[:, begins[t]:begins[t] + n]
-                top = best[0, :n] + moves[0][:, None]
-                for tag in range(1, len(moves)):
-                    to = np.flatnonzero(np.isfinite(moves[tag]))
-                    score = best[tag, :n] + moves[tag, to][:, None]
-                    higher = score > top[to]
-                    source[to] = np.where(higher, tag, source[to])
-                    top[to] = np.where(higher, score, top[to])
-                own += top
+                steps = best[:, None, :n] + moves[:, :, None]  # from, to, run
+                came_from[:, begins[t]:begins[t] + n] = steps.argmax(axis=0)
+                own += steps.max(axis=0)
             else:
                 own += best
             best[:, :n] = own  # a run's scores stay as they were at its last word
