@@ -2,12 +2,15 @@
 
 A checkpoint is the set of rows of one ``ckpt_id``: one row per tensor with its
 shape, row-major float values and the model configuration. Weights are small
-next to the samples, but not free: loading checks their total size before
-anything reaches the driver, and scoring broadcasts them once per job.
+next to the samples, but not free: ``load_models``, for the one model that a job trains,
+checks their size before anything reaches the driver. Scoring any number of checkpoints
+sends them to tasks as rows (``scoring.score_series``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +43,15 @@ def load_models(ckpts: DataFrame, max_values: int = MAX_WEIGHT_VALUES) -> dict[i
     total = ckpts.agg(F.sum(F.size("values"))).first()[0] or 0
     if total > max_values:
         raise ValueError(f"selected checkpoints hold {total} weights, above {max_values}")
+    return assemble({**r.asDict(), "config": r["config"].asDict()} for r in ckpts.select(*CKPT_COLUMNS).collect())
+
+
+def assemble(rows: Iterable[dict]) -> dict[int, dict]:
+    """Models from checkpoint rows, one row for each tensor."""
     models: dict[int, dict] = {}
-    for r in ckpts.select(*CKPT_COLUMNS).collect():
+    for r in rows:
         m = models.setdefault(int(r["ckpt_id"]), {
-            "name": r["model_name"], "kind": r["model_kind"],
-            "cfg": {k: v for k, v in r["config"].asDict().items()}, "params": {}})
+            "name": r["model_name"], "kind": r["model_kind"], "cfg": dict(r["config"]), "params": {}})
         shape = tuple(int(d) for d in r["shape"])
         values = np.asarray(r["values"], dtype=np.float32)
         if values.size != int(np.prod(shape, dtype=np.int64)):

@@ -87,6 +87,27 @@ def sliding_windows(rows: DataFrame, series: list[str], order: str, features: li
             .select(*series, F.col("pos").alias("sample_idx"), target_order_name, "x", "y"))
 
 
+def series_blocks(rows: DataFrame, series: list[str], order: str, features: list[str], target: str,
+                  window: int = WINDOW, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Positioned rows packed into one row for each block, for kernels that cut the windows themselves.
+
+    A window of ``sliding_windows`` repeats each of its rows; here a row is stored once, and the first
+    ``window`` rows of a block a second time with the block before it. Returns ``series``, ``first`` (position
+    of the block's first row), ``n_own`` (rows without the copies), and for each row in order its
+    ``features`` (in one flat array, as float), ``target`` (as float) and ``order_values``.
+    """
+    feat = F.array(*[F.col(c).cast("double").cast("float") for c in features])
+    packed = _blocked(rows, window, block_rows).groupBy(*series, "_blk").agg(
+        F.array_sort(F.collect_list(F.struct(
+            "pos", feat.alias("f"), F.col(target).cast("double").cast("float").alias("t"), F.col(order).alias("o")))).alias("_rows"),
+        F.count_if(F.col("_own") == F.col("_blk")).alias("n_own"))
+    return packed.select(
+        *series, (F.col("_blk") * F.lit(block_rows)).alias("first"), "n_own",
+        F.flatten(F.transform("_rows", lambda r: r["f"])).alias("features"),
+        F.transform("_rows", lambda r: r["t"]).alias("target"),
+        F.transform("_rows", lambda r: r["o"]).alias("order_values"))
+
+
 def previous_and_target(rows: DataFrame, series: list[str], value: str, window: int = WINDOW,
                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """For every sample, the value at its last input row and at its target row,
