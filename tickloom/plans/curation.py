@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tickloom.operators import quality as Q
 from tickloom.operators.features import select_features
 from tickloom.operators.windows import n_samples
 from tickloom.session import work_dir
+from tickloom.sources import versions as V
 from tickloom.sources.sinks import write_run_record, write_table
 from tickloom.sources.tables import read_table
 
@@ -60,41 +62,71 @@ def bar_rules_check(spark: SparkSession, root: str, quarantine: str | None = Non
 
 def bars_daily_etl(spark: SparkSession, root: str, out: str | None = None,
                    load_dates: list[dt.date] | None = None) -> DataFrame:
-    """Daily ETL by load date.
-
-    Every distinct record of a day is stored with its rule result under
-    ``records/load_date=...`` and each day's summary under ``run_log/``. Both are
-    partitioned by day, so rerunning a day (``load_dates``) replaces only that
-    day. ``quarantine/`` holds the failing records with their reasons and
-    ``clean_bars/`` the clean current bars, over all days stored so far. Records are range-partitioned by (day, bar id) before
-    writing: a small day stays in one task and one file, and a large day is
-    split over tasks in proportion to its size, so no day runs through one task.
+    """Daily ETL by load date, over all days or those in ``load_dates``.
+
+    Four tables are kept under ``out``; ``daily_output`` reads them. ``records`` has every distinct record
+    with the rules it breaks, ``quarantine`` the failing ones, and ``run_log`` a summary of each day. A rerun
+    replaces a day in all three, also when the day has no records any more. ``clean_bars`` has the clean
+    current bars of all days run so far, by month of the bar. A run rebuilds only the months that its days
+    touch now or touched before.
     """
     out = out or work_dir(spark, "daily_etl")
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run = int((started - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
     raw = raw_bars(spark, root).withColumn("load_date", F.to_date("loaded_at"))
+    days = None
     if load_dates:
         # The range on loaded_at reaches the Parquet scan; the day test is exact.
         lo = dt.datetime.combine(min(load_dates), dt.time())
         hi = dt.datetime.combine(max(load_dates) + dt.timedelta(days=1), dt.time())
         raw = raw.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi))
                         & F.col("load_date").isin(load_dates))
+        days = spark.createDataFrame([(d,) for d in load_dates], "load_date date")
     records = (raw.drop("vendor_note").withColumn("reasons", B.reasons_expr())
                .dropDuplicates(["bar_id"])
                .withColumn("is_valid", F.size("reasons") == 0)
-               .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "load_date", "bar_id")
+               .withColumn("bar_month", F.year("bar_ts") * 100 + F.month("bar_ts"))
+               .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "bar_month", "load_date", "bar_id")
                .persist(StorageLevel.MEMORY_AND_DISK))
-    write_table(records, f"{out}/records", ["load_date"], replace_partitions=True)
-    # Both follow from the stored records of all days, so nothing outlives the record that caused it.
-    stored = spark.read.parquet(f"{out}/records")
-    write_table(stored.where(~F.col("is_valid")).select("bar_id", "reasons", "load_date"), f"{out}/quarantine")
-    write_table(B.clean_bars(stored), f"{out}/clean_bars")
-    summary = Q.quality_by(records.select("load_date", "is_valid"), ["load_date"]).select(
-        "load_date", run_name("etl", F.lit(started)).alias("run_name"), F.lit("success").alias("status"),
-        "records", "errors", "rows_processed", "data_quality_score")
-    write_table(summary.repartition("load_date"), f"{out}/run_log", ["load_date"],
-                replace_partitions=True)
-    return summary
+    try:
+        months = None
+        if load_dates:
+            # One number for each month that a record of these days falls in, before or after this run.
+            before = [daily_output(spark, out, "records").where(F.col("load_date").isin(load_dates))] if _has_run(spark, out) else []
+            found = {r.bar_month for rows in (records, *before) for r in rows.select("bar_month").distinct().collect()}
+            months = spark.createDataFrame([(m,) for m in sorted(found)], "bar_month int")
+        V.replace_parts(records, f"{out}/records", run, "load_date", days, ["bar_month"])
+        V.replace_parts(records.where(~F.col("is_valid")).select("bar_id", "reasons", "load_date"), f"{out}/quarantine", run,
+                        "load_date", days)
+        stored = daily_output(spark, out, "records")
+        touched = stored if months is None else stored.where(F.col("bar_month").isin(sorted(found)))
+        clean = B.clean_bars(touched).withColumn("bar_month", F.year("bar_ts") * 100 + F.month("bar_ts"))
+        V.replace_parts(clean, f"{out}/clean_bars", run, "bar_month", months, ["bar_month"])
+        summary = Q.quality_by(records.select("load_date", "is_valid"), ["load_date"]).select(
+            "load_date", run_name("etl", F.lit(started)).alias("run_name"), F.lit("success").alias("status"),
+            "records", "errors", "rows_processed", "data_quality_score")
+        V.replace_parts(summary.coalesce(1), f"{out}/run_log", run, "load_date", days)
+    finally:
+        records.unpersist()
+    return spark.read.parquet(f"{out}/run_log/data/run={run}")
+
+
+DAILY_PARTS = {"records": "load_date", "quarantine": "load_date", "run_log": "load_date", "clean_bars": "bar_month"}
+
+
+def daily_output(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The current rows of one of the tables that ``bars_daily_etl`` keeps under ``out``."""
+    return V.read_parts(spark, f"{out}/{name}", DAILY_PARTS[name])
+
+
+def _has_run(spark: SparkSession, out: str) -> bool:
+    try:
+        spark.read.parquet(f"{out}/records/runs")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
 
 ETL_PARAMS = {"pipeline_name": "etl_pipeline", "stage": "extraction_transformation"}
