@@ -69,6 +69,45 @@ def test_search_finds_the_nearest(spark, vectors, monkeypatch):
     assert hits >= 0.95 * 5 * 18
 
 
+@pytest.fixture(scope="module")
+def copied():
+    """Vectors with groups of 2, 6, 100 and 1000 exact copies, and some that are near to a group."""
+    draw = np.random.default_rng(8)
+    x = draw.normal(size=(3000, 16))
+    for first, size in ((0, 2), (10, 6), (100, 100), (1000, 1000)):
+        x[first:first + size] = x[first]
+        x[2500 + first // 10] = x[first] + 0.05 * draw.normal(size=16)
+    return x[draw.permutation(len(x))].astype(np.float32)
+
+
+def test_links_of_exact_copies_equal_brute_force(spark, copied):
+    near = (products(copied) >= 0.93) & ~np.eye(len(copied), dtype=bool)
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(copied)], SCHEMA)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.link_near_vectors(rows).collect()}
+    smallest = np.arange(len(copied))
+    for _ in range(10):
+        smallest = np.minimum(smallest, np.where(near, smallest, len(copied)).min(axis=1))
+    assert got == {k: (int(near[k].sum()), int(smallest[k])) for k in range(len(copied))}
+
+
+@pytest.mark.parametrize("shard_rows", [4096, 500])
+def test_search_among_exact_copies(spark, copied, shard_rows, monkeypatch):
+    monkeypatch.setattr(vector_shards, "SHARD_ROWS", shard_rows)
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(copied)], SCHEMA)
+    got = {}
+    for r in vector_search.nearest_vectors(rows, rows.where("vec_id % 5 = 0")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    _, same = np.unique(copied, axis=0, return_inverse=True)
+    near = products(copied)
+    hits = 0
+    for q in range(0, len(copied), 5):
+        copies = [k for k in np.flatnonzero(same == same[q]).tolist() if k != q][:5]
+        assert [k for k, _ in got[q]][:len(copies)] == copies  # ties go to the smaller ids
+        order = [k for k in np.lexsort((np.arange(len(copied)), -np.round(near[q], 12))).tolist() if k != q][:5]
+        hits += len({*order} & {k for k, _ in got[q]})
+    assert sorted(got) == [*range(0, len(copied), 5)] and hits >= 0.97 * 5 * len(got)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert embedding_dedup.link_near_vectors(none).count() == vector_search.nearest_vectors(none, none).count() == 0

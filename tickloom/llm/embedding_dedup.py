@@ -1,8 +1,9 @@
 """Link vectors of one label whose cosine is high, with a navigable small-world graph per shard.
 
 Every shard of a label is searched with the vectors of every other, both ways. A search
-widens its beam until the beam reaches below the threshold, so large groups of copies
-are found whole, and until an exact check of some of the vectors finds no missing link.
+widens its beam until the beam reaches below the threshold, so large groups are found whole,
+and until an exact check of some of the vectors finds no missing link. If that fails with the
+widest beam, the two shards are compared directly. Equal vectors are one in the graphs.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
 from tickloom.llm.vector_graphs import LayeredGraph
-from tickloom.llm.vector_shards import cosines, one_task_each, pack_shards, unit, unpack, usable
+from tickloom.llm.vector_shards import cosines, distinct_vectors, one_task_each, pack_shards, unit, unpack, usable
 from tickloom.session import checkpoint_root, ship_package
 
 FIRST_BEAM = 64
 AUDITED = 256
+SALTS = 16
 SLACK = 1e-5  # single-precision products this far below the threshold are checked in double precision
 
 
@@ -49,8 +51,11 @@ def _near(graph: LayeredGraph, queries: np.ndarray, least: float) -> np.ndarray:
             pairs.append(np.stack([todo[row], places[row, column]], axis=1))
             todo, beam = todo[full], beam * 4
         pairs = np.concatenate(pairs)
-        if np.isin(pairs[:, 0], checked).sum() >= truth or first >= len(graph.vectors):
+        if np.isin(pairs[:, 0], checked).sum() >= truth:
             return pairs
+        if first >= len(graph.vectors):
+            return np.concatenate([np.argwhere(queries[k:k + AUDITED] @ graph.vectors.T >= least) + [k, 0]
+                                   for k in range(0, len(queries), AUDITED)])
         first *= 4
 
 
@@ -73,7 +78,8 @@ def link_near_vectors(rows: DataFrame, least: float = 0.93, id_col: str = "vec_i
     part = F.concat_ws(":", F.size("vector"), F.col("label").cast("string"))
     fit = rows.where(usable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull())
     fit = fit.groupBy("id").agg(F.min(F.struct(part.alias("part"), "vector")).alias("v")).select("id", "v.*")
-    shards = pack_shards(fit, _graph).checkpoint()
+    nodes = distinct_vectors(fit).checkpoint()
+    shards = pack_shards(nodes, _graph).checkpoint()
     # Shard i meets shard j once, for i <= j.
     lower = shards.withColumn("i", F.col("shard")).withColumn("j", F.explode(F.expr("sequence(shard, shards - 1)")))
     upper = shards.withColumn("j", F.col("shard")).withColumn("i", F.explode(F.expr("sequence(0L, shard)")))
@@ -97,26 +103,33 @@ def link_near_vectors(rows: DataFrame, least: float = 0.93, id_col: str = "vec_i
         a, b = a[keep], b[keep]
         if not len(a):
             return none
-        if same:
-            everyone, counts = ids, np.bincount(a, minlength=len(ids))
-        else:
-            everyone = np.concatenate([ids, other_ids])
-            counts = np.concatenate([np.bincount(a, minlength=len(ids)), np.bincount(b, minlength=len(other_ids))])
-            b = b + len(ids)
+        copies, other_copies = (np.frombuffer(t.column("copies")[0].as_py(), dtype=np.int64) for t in (left, right))
+        counts = np.zeros(len(ids), dtype=np.int64)
+        np.add.at(counts, a, other_copies[b])
+        everyone = ids
+        if not same:
+            other_counts = np.zeros(len(other_ids), dtype=np.int64)
+            np.add.at(other_counts, b, copies[a])
+            everyone, counts, b = np.concatenate([ids, other_ids]), np.concatenate([counts, other_counts]), b + len(ids)
         smallest, before = everyone.copy(), None
         while before is None or (smallest != before).any():
             before = smallest.copy()
             np.minimum.at(smallest, a, before[b])
             np.minimum.at(smallest, b, before[a])
         linked = np.flatnonzero(counts)
-        return pa.table({"id": everyone[linked], "near": smallest[linked], "links": counts[linked].astype(np.int64)})
+        return pa.table({"id": everyone[linked], "near": smallest[linked], "links": counts[linked]})
 
     grouped = lambda packed: one_task_each(packed, "part", "i", "j").groupBy("part", "i", "j")
     found = grouped(lower).cogroup(grouped(upper)).applyInArrow(
         compare, "id long, near long, links long").checkpoint()
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("near").alias("b")))
-    result = rows.select("id").join(counts, "id", "left").join(components, "id", "left").withColumn(
-        "component_id", F.coalesce("component", "id"))
-    return result.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id",
+    linked = nodes.join(counts, "id", "left").join(components, "id", "left").select(
+        "part", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component_id"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)).cast("array<long>")).alias("salt"))
+    # One vector may have very many copies, so they meet its result in several places.
+    each = fit.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS))).join(linked, ["part", "vector", "salt"]).select(
+        "id", "n_links", "component_id")
+    result = rows.select("id").join(each, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    return result.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "component_id",
                          F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 4096
-PACKED = "part string, shard long, shards long, ids binary, vectors binary, graph binary"
+PACKED = "part string, shard long, shards long, ids binary, copies binary, vectors binary, graph binary"
 
 
 def usable(column: str) -> Column:
@@ -19,28 +19,42 @@ def usable(column: str) -> Column:
     return F.coalesce(F.forall(column, fit) & F.exists(column, lambda x: x != 0), F.lit(False))
 
 
+def distinct_vectors(rows: DataFrame, most_ids: int | None = None) -> DataFrame:
+    """Equal vectors of a part as one: the smallest ``id``, and how many ``copies`` there are.
+
+    Graphs need this: they link a vector to different neighbours, so among many copies most would
+    have no link leading to them. With ``most_ids``, ``ids`` has the smallest ids instead of ``copies``.
+    """
+    if most_ids is None:
+        return rows.groupBy("part", "vector").agg(F.min("id").alias("id"), F.count("id").alias("copies"))
+    first = F.row_number().over(Window.partitionBy("part", "vector").orderBy("id"))
+    return (rows.withColumn("n", first).where(F.col("n") <= most_ids).groupBy("part", "vector")
+            .agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")))
+
+
 def pack_shards(rows: DataFrame, graph: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """Split ``rows`` (``part``, ``id``, ``vector``) by part into shards of about ``SHARD_ROWS`` vectors.
+    """Split ``rows`` (``part``, ``id``, ``vector``, and ``copies`` if not 1) by part into shards of about ``SHARD_ROWS`` vectors.
 
     ``graph`` builds what each shard stores beside its vectors, from vectors of length 1.
     Shards are filled by a hash of the id, so a part of any size is spread evenly.
     """
     counts = rows.groupBy("part").agg(F.ceil(F.count("id") / F.lit(SHARD_ROWS)).alias("shards"))
     dealt = (rows.join(counts, "part").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
-             .select("part", "shard", "shards", "id", F.col("vector").cast("array<double>").alias("vector")))
+             .select("part", "shard", "shards", "id", F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long").alias("copies"),
+                     F.col("vector").cast("array<double>").alias("vector")))
 
     def pack(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         vectors = np.array(table.column("vector").combine_chunks().flatten()).reshape(len(ids), -1)
         order = np.random.default_rng(len(ids)).permutation(len(ids))[np.argsort(np.argsort(ids, kind="stable"))]
         order = np.argsort(order, kind="stable")  # a random order that depends on the ids alone
-        ids, vectors = ids[order], np.ascontiguousarray(vectors[order])
+        ids, copies, vectors = ids[order], table.column("copies").to_numpy()[order], np.ascontiguousarray(vectors[order])
         built = graph(unit(vectors)) if graph else np.empty(0, np.int64)
         first = {name: [table.column(name)[0].as_py()] for name in ("part", "shard", "shards")}
-        return pa.table(first | {"ids": [ids.tobytes()], "vectors": [vectors.tobytes()],
+        return pa.table(first | {"ids": [ids.tobytes()], "copies": [copies.tobytes()], "vectors": [vectors.tobytes()],
                                  "graph": [built.astype(np.int32).tobytes()]},
                         schema=pa.schema([("part", pa.string()), ("shard", pa.int64()), ("shards", pa.int64()),
-                                          ("ids", pa.binary()), ("vectors", pa.binary()), ("graph", pa.binary())]))
+                                          ("ids", pa.binary()), ("copies", pa.binary()), ("vectors", pa.binary()), ("graph", pa.binary())]))
 
     return one_task_each(dealt, "part", "shard").groupBy("part", "shard").applyInArrow(pack, PACKED)
 
