@@ -125,11 +125,13 @@ def link_near_vectors(rows: DataFrame, least: float = 0.93, id_col: str = "vec_i
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("near").alias("b")))
     linked = nodes.join(counts, "id", "left").join(components, "id", "left").select(
-        "part", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)).cast("array<long>")).alias("salt"))
+        "id", "part", "vector", "copies", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component_id"))
     # One vector may have very many copies, so they meet its result in several places.
-    each = fit.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS))).join(linked, ["part", "vector", "salt"]).select(
-        "id", "n_links", "component_id")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)).cast("array<long>"))
+    several = linked.where("copies > 1").drop("id").withColumn("salt", salts)
+    copied = fit.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS))).join(several, ["part", "vector", "salt"])
+    each = linked.where("copies = 1").unionByName(copied, allowMissingColumns=True).select("id", "n_links", "component_id")
     result = rows.select("id").join(each, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return result.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "component_id",
                          F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
