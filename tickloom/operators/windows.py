@@ -65,24 +65,27 @@ def _blocked(rows: DataFrame, window: int, block_rows: int) -> DataFrame:
 
 def sliding_windows(rows: DataFrame, series: list[str], order: str, features: list[str],
                     target: str, window: int = WINDOW, block_rows: int = DEFAULT_BLOCK_ROWS,
-                    target_order_name: str | None = None, dtype: str = "float") -> DataFrame:
+                    target_order_name: str | None = None, dtype: str = "float", horizon: int | None = None) -> DataFrame:
     """Samples from positioned rows (see ``positions``).
 
     Returns ``series``, ``sample_idx``, the target row's ``order`` value (named
-    ``target_order_name``), ``x`` (``window`` rows of ``features``) and ``y``.
+    ``target_order_name``), ``x`` (``window`` rows of ``features``) and ``y``; with ``horizon``,
+    ``y`` is the array of the targets in the next ``horizon`` rows, all of which must exist.
     Values are cast to ``dtype`` after being computed in double.
     """
     target_order_name = target_order_name or f"target_{order}"
     w = Window.partitionBy(*series, "_blk").orderBy("pos")
     frame = w.rowsBetween(0, window - 1)
     feat = F.array(*[F.col(c).cast("double").cast(dtype) for c in features])
-    blocked = _blocked(rows, window, block_rows)
+    last = window + (horizon or 1) - 1
+    blocked = _blocked(rows, last, block_rows)
+    ahead = [F.lead(F.col(target).cast("double").cast(dtype), k).over(w) for k in range(window, last + 1)]
     built = blocked.select(
         *series, "pos", "_own", "_blk",
         F.collect_list(feat).over(frame).alias("x"),
-        F.lead(F.col(target).cast("double").cast(dtype), window).over(w).alias("y"),
+        (F.array(*ahead) if horizon else ahead[0]).alias("y"),
         F.lead(F.col(order), window).over(w).alias(target_order_name),
-        F.lead(F.col("pos"), window).over(w).alias("_tpos"))
+        F.lead(F.col("pos"), last).over(w).alias("_tpos"))
     return (built.where((F.col("_blk") == F.col("_own")) & F.col("_tpos").isNotNull())
             .select(*series, F.col("pos").alias("sample_idx"), target_order_name, "x", "y"))
 

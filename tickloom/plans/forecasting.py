@@ -134,33 +134,31 @@ def forecast_baselines(spark: SparkSession, root: str) -> DataFrame:
         F.var_pop("y").alias("mean_mse"))
 
 
-def sample_keys(spark: SparkSession, root: str) -> DataFrame:
+def sample_keys(clean: DataFrame) -> DataFrame:
     """(series, sample_idx) of every sample, derived from series lengths alone."""
-    counts = series_stats(clean_bars_table(spark, root)).select(
-        *SERIES, W.n_samples(F.col("n_bars")).alias("n"))
+    counts = series_stats(clean).select(*SERIES, W.n_samples(F.col("n_bars")).alias("n"))
     return W.chunked_range(counts, "n", out="sample_idx").select(*SERIES, "sample_idx")
 
 
-def sample_count(spark: SparkSession, root: str) -> int:
+def sample_count(clean: DataFrame) -> int:
     """Number of samples over all series, from series lengths (a small aggregate)."""
-    counts = series_stats(clean_bars_table(spark, root)).select(W.n_samples(F.col("n_bars")).alias("n"))
+    counts = series_stats(clean).select(W.n_samples(F.col("n_bars")).alias("n"))
     return int(counts.agg(F.sum("n")).first()[0] or 0)
 
 
-def split_samples(spark: SparkSession, root: str, seed=SEED,
-                  ratios: tuple[float, float] = (0.7, 0.15)) -> DataFrame:
-    keys = sample_keys(spark, root)
-    return S.three_way_split(keys, [*SERIES, "sample_idx"], seed, sample_count(spark, root), ratios)
+def split_samples(clean: DataFrame, seed=SEED, ratios: tuple[float, float] = (0.7, 0.15)) -> DataFrame:
+    """Every sample of clean bars with its split and its rank in the split."""
+    return S.three_way_split(sample_keys(clean), [*SERIES, "sample_idx"], seed, sample_count(clean), ratios)
 
 
 def three_way_split(spark: SparkSession, root: str) -> DataFrame:
     """Exact 70 / 15 / rest random split of all samples with in-split ranks."""
-    return split_samples(spark, root)
+    return split_samples(clean_bars_table(spark, root))
 
 
 def eval_batches(spark: SparkSession, root: str, batch_size: int = 32) -> DataFrame:
     """Ordered batches of 32 over the validation and test splits."""
-    held = split_samples(spark, root).where(F.col("split").isin("val", "test"))
+    held = split_samples(clean_bars_table(spark, root)).where(F.col("split").isin("val", "test"))
     return S.eval_batches(held, batch_size).select(*SERIES, "sample_idx", "split", "batch_id",
                                                    "pos_in_batch")
 
@@ -168,9 +166,9 @@ def eval_batches(spark: SparkSession, root: str, batch_size: int = 32) -> DataFr
 def train_epoch_batches(spark: SparkSession, root: str, epochs: int = 20,
                         batch_size: int = 32, seed=SEED) -> DataFrame:
     """Training batches of 32 in a fresh random order every epoch."""
-    train = split_samples(spark, root, seed).where(F.col("split") == "train").select(
-        *SERIES, "sample_idx")
-    n_train = S.split_sizes(sample_count(spark, root), (0.7, 0.15))[0]
+    clean = clean_bars_table(spark, root)
+    train = split_samples(clean, seed).where(F.col("split") == "train").select(*SERIES, "sample_idx")
+    n_train = S.split_sizes(sample_count(clean), (0.7, 0.15))[0]
     return S.epoch_batches(train, [*SERIES, "sample_idx"], seed, n_train, epochs, batch_size).select(
         "epoch", *SERIES, "sample_idx", "batch_id")
 
