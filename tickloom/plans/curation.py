@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +91,7 @@ def bars_daily_etl(spark: SparkSession, root: str, out: str | None = None,
         months = None
         if load_dates:
             # One number for each month that a record of these days falls in, before or after this run.
-            before = [daily_output(spark, out, "records").where(F.col("load_date").isin(load_dates))] if _has_run(spark, out) else []
+            before = [daily_output(spark, out, "records").where(F.col("load_date").isin(load_dates))] if V.has_parts(spark, f"{out}/records") else []
             found = {r.bar_month for rows in (records, *before) for r in rows.select("bar_month").distinct().collect()}
             months = spark.createDataFrame([(m,) for m in sorted(found)], "bar_month int")
         V.replace_parts(records, f"{out}/records", run, "load_date", days, ["bar_month"])
@@ -119,16 +118,6 @@ def daily_output(spark: SparkSession, out: str, name: str) -> DataFrame:
     return V.read_parts(spark, f"{out}/{name}", DAILY_PARTS[name])
 
 
-def _has_run(spark: SparkSession, out: str) -> bool:
-    try:
-        spark.read.parquet(f"{out}/records/runs")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-    return True
-
-
 ETL_PARAMS = {"pipeline_name": "etl_pipeline", "stage": "extraction_transformation"}
 
 
