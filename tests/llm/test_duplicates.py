@@ -1,5 +1,6 @@
 """Line and document de-duplication against brute force on small rows made up for the tests."""
 
+import time
 import random
 
 import pytest
@@ -98,3 +99,12 @@ def test_components_of_chains_and_stars(spark):
     chain = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 130)}
+
+
+def test_line_dedup_of_very_long_documents_takes_time_in_proportion(spark):
+    text = "\n".join(f"own {k}" for k in range(300_000))
+    docs = spark.createDataFrame([(1, text), (2, text + "\nlast")], "doc_id long, text string")
+    begun = time.monotonic()
+    got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert time.monotonic() - begun < 60  # minutes if each line searched all dropped ones
+    assert got == {1: (text, 300_000, 0), 2: ("last", 1, 300_000)}

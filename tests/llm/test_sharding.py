@@ -20,7 +20,22 @@ def test_shards_are_even_and_keep_groups_together(spark, hot):
         groups[r.link].add(r.shard)
     assert set(slots) == set(range(8)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
-    assert sum(len(groups[f"group{k}"]) > 1 for k in range(60)) <= 8
+    assert all(len(groups[f"group{k}"]) == 1 for k in range(60))
+    assert len(groups["hot"]) <= 3
+
+
+def test_groups_that_a_full_shard_refuses_go_elsewhere(spark):
+    rows = [(k, f"group{k % 400}") for k in range(2000)] + [(5000 + k, "hot") for k in range(1000)]
+    docs = spark.createDataFrame(rows, "id long, link string").selectExpr("*", "'x' shard", "id _tie", "link _group")
+    got = sharding.balanced_shards(docs)
+    assert got.columns == ["id", "link", "_tie", "_group", "shard", "slot"]
+    groups, counts = defaultdict(set), Counter()
+    for r in got.collect():
+        assert (r._tie, r._group) == (r.id, r.link)
+        groups[r.link].add(r.shard)
+        counts[r.shard] += 1
+    assert set(counts.values()) == {375} and len(groups["hot"]) == 3
+    assert sum(len(g) > 1 for name, g in groups.items() if name != "hot") <= 7  # at most one at each end of a shard
 
 
 def test_fewer_rows_than_shards(spark):

@@ -101,11 +101,13 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 20, id_col: str = "d
              .where(F.col("line").rlike(WORDING) | (F.length("line") >= least_chars)))
     dropped = (_repeats(lines).union(_near_repeats(lines.where(F.length("line") >= least_chars))).groupBy("id")
                .agg(F.collect_set("line_no").alias("_dropped")).withColumnRenamed("id", "_id"))
-    joined = docs.join(dropped, F.col(id_col) == F.col("_id"), "left")
-    all_lines = F.split(text_col, "\n")
-    left = F.filter(all_lines, lambda line, at: ~F.array_contains("_dropped", at))
-    worded = F.size(F.filter(F.split("_text", "\n"), lambda line: line.rlike(WORDING)))
     some = F.col("_dropped").isNotNull()
+    joined = docs.join(dropped, F.col(id_col) == F.col("_id"), "left").withColumn(
+        "_lines", F.when(some, F.split(text_col, "\n")))
+    # Places are told apart by hash, so a document of a million lines takes no longer for each of them.
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
+    left = F.transform(places, lambda at: F.get("_lines", at))
+    worded = F.size(F.filter(F.split("_text", "\n"), lambda line: line.rlike(WORDING)))
     return (joined.withColumn("_text", F.when(some, F.array_join(left, "\n")).otherwise(F.col(text_col)))
             .withColumn("n_lines", F.when(F.col("_text").isNull(), 0).otherwise(worded))
             .withColumn("n_dropped", F.when(some, F.size("_dropped")).otherwise(0))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tickloom.session import ship_package
 
 MAX_KNOWN_WORDS = 1 << 20
+MAX_KNOWN_CHARS = 1 << 24
 # A blank before a visible character always begins a token of a byte-level BPE.
 WORD_START = re.compile(r" (?=[\w!-~])")
 # So does a line break after a visible character. Where all are such, each gets a blank before it to be cut at.
@@ -41,29 +42,36 @@ class WordTokenizer:
 
     Tokens never span the blank before a visible character, so the ids of a text
     are those of its words in a row. Each word is tokenized once and remembered;
-    the memory is emptied when it holds ``max_words``.
+    the memory is emptied when it holds ``max_words`` or ``max_chars`` characters. A text that
+    holds the string of a special token is tokenized whole: the string is that token there,
+    or ordinary text if ``special`` is false.
     """
 
-    def __init__(self, path: str, max_words: int = MAX_KNOWN_WORDS):
+    def __init__(self, path: str, special: bool = True, max_words: int = MAX_KNOWN_WORDS, max_chars: int = MAX_KNOWN_CHARS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        self.max_words = max_words
+        self.tokenizer.encode_special_tokens = not special
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
+        self.max_words, self.max_chars = max_words, max_chars
         self.known: dict[str, bytes] = {}
+        self.chars = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [split_words(text) for text in texts]
+        words = [[text] if self.added.search(text) else split_words(text) for text in texts]
         heads = self._ids([w[0] for w in words])
-        new = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(new) > self.max_words:
-            self.known = {}
-            new = list(set().union(*words))
+        tails = set().union(*[w[1:] for w in words])
+        new = list(tails - self.known.keys())
+        if len(self.known) + len(new) > self.max_words or self.chars + sum(map(len, new)) > self.max_chars:
+            self.known, self.chars = {}, 0
+            new = list(tails)
+        self.chars += sum(map(len, new))
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             self.known.update(zip(part, self._ids([w if w[:1] == "\n" else " " + w for w in part])))
@@ -71,9 +79,9 @@ class WordTokenizer:
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, special: bool = True) -> WordTokenizer:
     """One tokenizer for each Python worker, so that later tasks know the words of earlier ones."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, special)
 
 
 class OpenSequences:
@@ -116,13 +124,14 @@ def cut(total: int, length: int) -> list[tuple[int, int]]:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 2, most_open: int = 4096,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", special: bool = True) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``, ``offset``.
 
     A document is the ids of its whole text, then ``end_id``. Documents longer than
     ``length`` are cut; no other is. ``ids`` holds the piece's token ids as
     little-endian unsigned 32-bit integers. A null text counts as empty, so it
-    yields ``end_id`` alone. Repeated rows and null ids are packed like any other
+    yields ``end_id`` alone. The string of a special token in a text is that token, or ordinary
+    text if ``special`` is false. Repeated rows and null ids are packed like any other
     row, other columns are left out, and an empty table gives an empty result.
     Sequences never span tasks; at most ``most_open`` of a task's are open at once.
     """
@@ -136,7 +145,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
         T.StructField("offset", T.LongType())])
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(tokenizer_path)
+        words = word_tokenizer(tokenizer_path, special)
         sequences = OpenSequences(length, most_open)
         task = TaskContext.get().partitionId() << 33
         end = end_id.to_bytes(4, "little")

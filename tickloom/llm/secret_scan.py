@@ -16,6 +16,7 @@ from re import _parser as parser
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,8 @@ ISSUER_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[baprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[0-9A-Za-z_-]{35}"),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
+    # Only where a run of these characters begins, and without going back, so a text full of eyJ is read once.
+    Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]+"),
     Rule("private-key", _KEY),
 )
 
@@ -191,14 +193,21 @@ def redact(scanned: DataFrame, mark: str = "[secret]", text_col: str = "text") -
 
     Texts without spans stay as they are. ``spans`` is dropped.
     """
-    text = F.col(text_col)
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    copied = F.aggregate(
-        "spans", start,
-        lambda done, s: F.struct(
-            F.when(s["start"] >= done["at"],
-                   F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mark)))
-            .otherwise(done["text"]).alias("text"),
-            F.greatest(done["at"], s["end"]).alias("at")))
-    whole = F.concat(copied["text"], F.substring(text, copied["at"] + 1, F.length(text)))
-    return scanned.withColumn(text_col, F.when(F.size("spans") > 0, whole).otherwise(text)).drop("spans")
+    ship_package(scanned.sparkSession)
+
+    @F.pandas_udf("string")
+    def marked(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if text is None else _marked(text, found, mark) for text, found in zip(texts, spans)], dtype=object)
+
+    some = F.size("spans") > 0
+    text = F.coalesce(marked(F.when(some, F.col(text_col)), F.when(some, F.col("spans"))), F.col(text_col))
+    return scanned.withColumn(text_col, text).drop("spans")
+
+
+def _marked(text: str, spans: list[dict], mark: str) -> str:
+    parts, at = [], 0
+    for span in spans:  # by start
+        if span["start"] >= at:
+            parts += [text[at:span["start"]], mark]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])

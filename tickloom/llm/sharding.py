@@ -1,97 +1,121 @@
 """Split documents into shards of equal size that keep linked documents together.
 
 Balanced label propagation: documents start in shards drawn from their id. In each
-round, groups of linked documents pull their members to the shard where most of them
-are, and a quota for each shard limits how many may come in. A last step evens the
-counts out exactly, moving documents without links first.
+round, every group of linked documents asks for the shard that holds most of its
+members, among those with room for it, and each shard admits as many as its quota
+allows. Groups that are refused ask again, elsewhere if need be. Documents without
+links fill the places left, so that counts come out even.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.session import checkpoint_root
 
-BUCKETS = 1024
+LOTS = 1024
+ROWS_PER_BUCKET = 1_000_000
+PARTS_SCHEMA = "_group long, _from long, _to long, shard int"
 
 
-def _ranked(rows: DataFrame, parts: list[str], order: list[str], name: str) -> DataFrame:
-    """``rows`` with a gapless place from 0 within ``parts``, by ``_bucket`` and then ``order``.
+def _ranked(rows: DataFrame, parts: list[str], name: str) -> DataFrame:
+    """``rows`` with a gapless place from 0 within ``parts``, by ``_bucket``, then by group.
 
     Buckets are numbered from a small table of their counts, so no task holds a whole part.
     """
     counts = rows.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*parts, "_bucket").orderBy(*order)
-    return (rows.join(F.broadcast(offsets), [*parts, "_bucket"])  # at most parts x buckets rows
+    within = Window.partitionBy(*parts, "_bucket").orderBy("_group", "_tie")
+    return (rows.join(F.broadcast(offsets), [*parts, "_bucket"])  # a row for each part and bucket
             .withColumn(name, F.col("_offset") + F.row_number().over(within) - 1).drop("_offset"))
 
 
-def _number(values: list[int], index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), index.cast("int") + 1)
-
-
-def _counts(rows: DataFrame, column: str, shards: int) -> list[int]:
-    found = {r[0]: r[1] for r in rows.groupBy(column).count().collect()}  # one row for each shard
-    return [found.get(k, 0) for k in range(shards)]
+def _place_large(groups: dict[int, int], free: list[int]) -> list[tuple[int, int, int, int]]:
+    """(group, from, to, shard) for groups by size: whole where one fits best, else over the emptiest shards."""
+    placed = []
+    for group, size in sorted(groups.items(), key=lambda g: (-g[1], g[0])):
+        done = 0
+        while done < size:
+            fits = [k for k, room in enumerate(free) if room >= size - done]
+            shard = min(fits, key=free.__getitem__) if fits else free.index(max(free))
+            part = min(size - done, free[shard])
+            placed.append((group, done, done + part, shard))
+            free[shard] -= part
+            done += part
+    return placed
+
+
+def _propagate(groups: DataFrame, free: list[int], rounds: int) -> DataFrame:
+    """``groups`` (``_group``, ``n``, ``votes``) with the shard that took each in, or null; ``free`` is updated."""
+    spark = groups.sparkSession
+    groups = groups.withColumn("home", F.lit(None).cast("int")).checkpoint()
+    for turn in range(rounds):
+        options = F.array(*[F.when(F.col("n") <= room, F.struct(
+            F.get("votes", F.lit(k)), F.xxhash64("_group", F.lit(k)), F.lit(k).alias("shard"))) for k, room in enumerate(free)])
+        asking = (groups.withColumn("_wish", F.when(F.col("home").isNull(), F.array_max(options)["shard"]))
+                  .withColumn("_lot", F.pmod(F.xxhash64("_group", F.lit(turn)), F.lit(LOTS)).cast("int")))
+        asked = defaultdict(list)
+        for r in asking.where("_wish is not null").groupBy("_wish", "_lot").agg(F.sum("n").alias("n")).collect():
+            asked[r["_wish"]].append((r["_lot"], r["n"]))  # at most LOTS for each shard
+        admitted = []
+        for shard, lots in asked.items():
+            for lot, n in sorted(lots):
+                if n <= free[shard]:
+                    free[shard] -= n
+                    admitted.append((shard, lot))
+        if not admitted:
+            break
+        taken = F.broadcast(spark.createDataFrame(admitted, "_wish int, _lot int").withColumn("_taken", F.lit(True)))
+        groups = (asking.join(taken, ["_wish", "_lot"], "left")
+                  .withColumn("home", F.coalesce("home", F.when(F.col("_taken"), F.col("_wish"))))
+                  .select("_group", "n", "votes", "home").checkpoint())
+    return groups
 
 
-def balanced_shards(rows: DataFrame, shards: int = 8, rounds: int = 4) -> DataFrame:
+def balanced_shards(rows: DataFrame, shards: int = 8, rounds: int = 8) -> DataFrame:
     """``rows`` (``id``, ``link``, and others) with ``shard`` and ``slot``, its place in the shard from 0.
 
     Rows with an equal ``link`` are linked; a null ``link`` stands for none. Row counts of
-    shards differ by one at most. A group larger than a shard is spread over as few shards as the
-    quotas allow. Rows that repeat an id are placed each, null ids too.
+    shards differ by one at most. A group larger than a shard fills whole shards and a part of one
+    more; others stay whole wherever a shard has room for them. Rows that repeat an id are placed each,
+    null ids too. An empty table gives an empty result. Columns named ``shard`` or ``slot`` are replaced.
     """
-    checkpoint_root(rows.sparkSession)
-    sizes = rows.groupBy("link").agg(F.count(F.lit(1)).alias("_linked")).where("link is not null and _linked > 1")
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
     tie = F.xxhash64("id", F.monotonically_increasing_id())  # only to tell repeated rows apart
-    placed = (rows.join(sizes, "link", "left").withColumn("_tie", tie)
-              .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).checkpoint())
-    quota = -(-placed.count() // shards)
-    for _ in range(rounds):
-        votes = placed.where("_linked is not null").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-        choice = F.max(F.struct("n", F.xxhash64("link", "shard"), "shard"))["shard"]
-        targets = votes.groupBy("link").agg(choice.alias("_target"))
-        wishes = placed.join(targets, "link", "left").withColumn(
-            "_target", F.when(F.col("_target") != F.col("shard"), F.col("_target")))
-        moves = wishes.groupBy("shard", "_target", F.col("_linked").isNotNull().alias("is_linked")).count().collect()
-        coming = [sum(m["count"] for m in moves if m["_target"] == k) for k in range(shards)]
-        if not sum(coming):
-            break
-        # Rows without links make room, so a shard may take in as many as the linked rows that stay leave free.
-        staying = [sum(m["count"] for m in moves if m["shard"] == k and m["_target"] is None and m["is_linked"])
-                   for k in range(shards)]
-        room = [min(1.0, max(0, quota - kept) / n) if n else 0.0 for kept, n in zip(staying, coming)]
-        chance = F.pmod(F.xxhash64("link"), F.lit(1 << 20)) / (1 << 20)
-        spread = F.pmod(F.xxhash64("_tie"), F.lit(1 << 20)) / (1 << 20)
-        share = F.element_at(F.array(*map(F.lit, room)), F.col("_target") + 1)
-        admitted = F.when(F.col("_linked") * shards > quota, spread).otherwise(chance) < share
-        placed = (wishes.withColumn("shard", F.when(F.col("_target").isNotNull() & admitted, F.col("_target"))
-                                    .otherwise(F.col("shard"))).drop("_target").checkpoint())
-    return _evened_out(placed, shards).drop("_linked", "_tie", "_bucket")
-
-
-def _evened_out(placed: DataFrame, shards: int) -> DataFrame:
-    """Move the fewest rows that make the counts differ by one at most, then number each shard's rows."""
-    now = _counts(placed, "shard", shards)
-    total = sum(now)
-    fullest = sorted(range(shards), key=lambda k: -now[k])
-    aim = [total // shards + (fullest.index(k) < total % shards) for k in range(shards)]
-    # Rows without links have the first buckets, so they leave first; then whole groups, small ones before large ones.
-    size_class = F.coalesce(F.least(F.log2("_linked").cast("int"), F.lit(30)), F.lit(0))
-    part = F.pmod(F.when(F.col("_linked").isNull(), F.xxhash64("_tie")).otherwise(F.xxhash64("link")), F.lit(BUCKETS))
-    placed = placed.withColumn("_bucket", size_class * BUCKETS + part)
-    placed = _ranked(placed, ["shard"], ["link", "_tie"], "_rank").withColumn(
-        "_over", F.col("_rank") < _number([max(0, n - a) for n, a in zip(now, aim)], F.col("shard")))
-    # The rows that leave are numbered across shards, and each number has its new shard.
-    over, short = [max(0, n - a) for n, a in zip(now, aim)], [max(0, a - n) for n, a in zip(now, aim)]
-    number = F.col("_rank") + _number([sum(over[:k]) for k in range(shards)], F.col("shard"))
-    ends = [sum(short[:k + 1]) for k in range(shards)]
-    new = reduce(lambda rest, k: F.when(number < ends[k], k).otherwise(rest), reversed(range(shards)), F.lit(shards - 1))
-    moved = placed.withColumn("shard", F.when(F.col("_over"), new).otherwise(F.col("shard")).cast("int"))
-    return _ranked(moved.drop("_rank", "_over").checkpoint(), ["shard"], ["link", "_tie"], "slot")
+    rows = (rows.select(F.struct(*kept).alias("_row"), "link", tie.alias("_tie"))
+            .select("_row", "_tie", F.when(F.col("link").isNull(), F.col("_tie")).otherwise(F.xxhash64("link")).alias("_group"))
+            .checkpoint())
+    total = rows.count()
+    free = [total // shards + (k < total % shards) for k in range(shards)]
+    buckets = F.lit(LOTS + total // ROWS_PER_BUCKET)
+
+    start = F.pmod(F.xxhash64("_tie"), F.lit(shards))
+    groups = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("n"), F.array(
+        *[F.count_if(start == k) for k in range(shards)]).alias("votes")).where("n > 1").checkpoint()
+    is_large = F.col("n") * 4 * shards > total
+    large = {r["_group"]: r["n"] for r in groups.where(is_large).collect()}  # fewer than 4 for each shard
+    parts = spark.createDataFrame(_place_large(large, free), PARTS_SCHEMA)
+    homes = _propagate(groups.where(~is_large), free, rounds).select("_group", F.col("home").alias("shard"), F.lit(True).alias("_linked"))
+
+    by_tie = F.pmod(F.xxhash64("_tie"), buckets)
+    of_large = F.col("_group").isin(list(large))
+    hot = _ranked(rows.where(of_large).withColumn("_bucket", by_tie), ["_group"], "_rank").join(F.broadcast(parts), "_group").where(
+        "_rank >= _from and _rank < _to")
+    rest = rows.where(~of_large).join(homes, "_group", "left").checkpoint()
+    # Groups that no shard could take come first and in a row, so only those at the end of a shard are split.
+    filling = rest.where("shard is null").withColumn("_part", F.lit(0)).withColumn(
+        "_bucket", F.when(F.col("_linked"), F.pmod(F.xxhash64("_group"), buckets)).otherwise(buckets + by_tie))
+    ends, shard = [sum(free[:k + 1]) for k in range(shards)], F.lit(shards - 1)
+    for k in reversed(range(shards)):
+        shard = F.when(F.col("_rank") < ends[k], k).otherwise(shard)
+    filling = _ranked(filling, ["_part"], "_rank").withColumn("shard", shard)
+
+    columns = ["_row", "_tie", "_group", "shard"]
+    placed = hot.select(columns).union(rest.where("shard is not null").select(columns)).union(filling.select(columns))
+    return _ranked(placed.withColumn("_bucket", by_tie).checkpoint(), ["shard"], "slot").select("_row.*", "shard", "slot")
