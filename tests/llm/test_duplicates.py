@@ -1,7 +1,7 @@
 """Line and document de-duplication against brute force on small rows made up for the tests."""
 
-import time
 import random
+import time
 
 import pytest
 

@@ -1,5 +1,6 @@
 """Sampled segmentations: distinct, spelling their text, and drawn in proportion to their probability."""
 
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -25,7 +26,7 @@ def test_samples_are_distinct_and_decode_to_their_text(spark, model):
         by_doc[r.doc_id].append(tuple(r.pieces))
     assert set(by_doc) == set(range(len(TEXTS)))
     assert all(len(set(v)) == len(v) for v in by_doc.values())
-    assert {k: len(v) for k, v in by_doc.items()} == {0: 3, 1: 1, 2: 1, 3: 1, 4: 3, 5: 3, 6: 1, 7: 3}
+    assert {k: len(v) for k, v in by_doc.items()} == {0: 3, 1: 1, 2: 1, 3: 2, 4: 3, 5: 3, 6: 2, 7: 3}
     again = segmentation.sample_segmentations(docs.repartition(3), model, k=3).collect()
     assert Counter(map(str, again)) == Counter(map(str, samples.collect()))
     assert segmentation.sample_segmentations(docs.limit(0), model).count() == 0
@@ -63,3 +64,12 @@ def test_pieces_stand_anywhere_in_long_words_and_runs_of_spaces(model, text):
         ends = np.cumsum([len(name) for name in names])
         crossing += 16 not in ends if " " not in text else "▁▁" in "".join(name for name in names if len(name) > 1)
     assert crossing
+
+
+def test_a_text_of_a_million_characters_without_spaces(model):
+    lattice, text = segmentation.lattice_of(model), "".join(f"internationalization{k}" for k in range(40_000))
+    begun = time.monotonic()
+    got = list(segmentation.sample_block(lattice, [text], np.arange(1).astype(np.uint64), 2))
+    assert time.monotonic() - begun < 60
+    assert [lattice.words.model.decode(ids.tolist()) for _, _, ids, _, _ in got] == [text] * 2
+    assert len({ids.tobytes() for _, _, ids, _, _ in got}) == 2

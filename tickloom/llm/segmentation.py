@@ -13,8 +13,10 @@ frequencies fall with their rank, a piece of rank r weighs 1 / (r + 1).
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -27,6 +29,8 @@ from tickloom.session import ship_package
 
 SPACE = "▁"
 LONGEST = 16  # characters of a piece
+FEW = 16  # so many stretches of text or fewer are faster one by one than in arrays
+SLAB = 1 << 16  # characters of a stretch that are looked at together
 BLOCK_CHARS = 1 << 19
 LATTICE_CHARS = 1 << 20
 NOTHING, PREFIX = -1, -2  # instead of a piece: no piece begins like this; only longer pieces do
@@ -34,13 +38,18 @@ _ODD = np.uint64(0xD6E8FEB86659FD93)
 _WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 
 
+def _mixed(x: np.ndarray, number) -> np.ndarray:
+    """Random bits that depend on ``x`` and a number alone."""
+    x = (x + np.asarray(number).astype(np.uint64) + np.uint64(1)) * _ODD
+    x = (x ^ (x >> np.uint64(32))) * _ODD
+    return x ^ (x >> np.uint64(29))
+
+
 def _uniform(seeds: np.ndarray, *numbers) -> np.ndarray:
     """Draws between 0 and 1 that depend on nothing but their seed and numbers."""
     x = seeds.astype(np.uint64)
     for number in (*numbers, 0):
-        x = (x + np.asarray(number).astype(np.uint64) + np.uint64(1)) * _ODD
-        x = (x ^ (x >> np.uint64(32))) * _ODD
-        x = x ^ (x >> np.uint64(29))
+        x = _mixed(x, number)
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / 2 ** 53
 
 
@@ -106,7 +115,7 @@ class Lattice:
     """All segmentations of every stretch of text met so far, which lie one after another in ``text``.
 
     ``chosen[p, n]`` is the probability that a segmentation with a cut at p goes on with
-    the piece of n + 1 characters, and ``reached`` sums it up. A character without a
+    the piece of n + 1 characters. ``reached`` sums it up, and is 2 from the last piece on. A character without a
     piece stands for its bytes. Words recur, so stretches are kept from block to block
     until ``LATTICE_CHARS`` are full; then the lattice starts anew.
     """
@@ -157,6 +166,10 @@ class Lattice:
         ends, shorter = stops[by_size], np.searchsorted(sizes[by_size], np.arange(sizes.max() + 1))
         for distance in range(1, len(shorter)):
             p = ends[shorter[distance]:] - distance
+            if len(p) <= FEW:
+                for end, size in zip(ends[shorter[distance]:].tolist(), sizes[by_size][shorter[distance]:].tolist()):
+                    _choose_backwards(weight, after, end - size, end - distance + 1, end)
+                break
             width = min(distance, LONGEST)
             ahead = np.arange(1, width + 1)
             total = weight[p, :width] + after[p[:, None] + ahead] * (ahead < distance)
@@ -167,10 +180,50 @@ class Lattice:
             weight[p, :width] = total / sums[:, None]
             weight[p, width:] = 0
         self.text[own], self.ends[own] = text, self.used + left + np.arange(n)
-        np.cumsum(weight, axis=1, out=self.reached[own])
+        reached = np.cumsum(weight, axis=1, out=self.reached[own])
+        reached[reached >= reached[:, -1:]] = 2
         self.places.update(zip(stretches, (self.used + stops - sizes).tolist()))
         self.used += n
 
+    def draw(self, p: np.ndarray, keys) -> np.ndarray:
+        """The size of the piece that follows each cut ``p``, by random ``keys`` and the place in the stretch."""
+        bits = _mixed(keys, self.ends[p] - p)
+        share = ((bits >> np.uint64(41)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 23)
+        passed = (self.reached[p] <= share[:, None]).view(np.uint64)  # a byte for each size
+        return 1 + np.bitwise_count(passed).astype(np.int64) @ np.ones(passed.shape[1], np.int64)
+
+    def follow(self, p: int, key: np.uint64) -> list[int]:
+        """All cuts from ``p`` to the end of its stretch, and that end."""
+        cuts, end = [], int(self.ends[p])
+        while p < end:
+            first, stop = p, min(end, p + SLAB)
+            sizes = self.draw(np.arange(first, stop), key).tolist()
+            while p < stop:
+                cuts.append(p)
+                p += sizes[p - first]
+        return [*cuts, end]
+
+
+def _choose_backwards(weight: np.ndarray, after: np.ndarray, start: int, stop: int, end: int) -> None:
+    """Turn log-weights into probabilities from ``stop`` back to ``start``, in a stretch that ends at ``end``."""
+    log, exp = math.log, math.exp
+    sums = [0.0] * (end - stop < LONGEST) + after[stop:min(end, stop + LONGEST)].tolist()[::-1]  # nearest last
+    for last in range(stop, start, -SLAB):
+        first = max(start, last - SLAB)
+        own = weight[first:last]
+        rows, sizes = np.nonzero(own > -np.inf)
+        bounds = np.searchsorted(rows, np.arange(last - first + 1)).tolist()
+        weights, sizes = own[rows, sizes].tolist(), sizes.tolist()
+        for row in range(last - first - 1, -1, -1):
+            totals = [weights[k] + sums[-1 - sizes[k]] for k in range(bounds[row], bounds[row + 1])]
+            most = max(totals)
+            sums.append(most + log(sum([exp(t - most) for t in totals])) if len(totals) > 1 else most)
+        after[first:last] = sums[:first - last - 1:-1]
+        ahead = np.concatenate([after[first + 1:min(end, last + LONGEST)], np.zeros(LONGEST + 1)])
+        own += np.lib.stride_tricks.sliding_window_view(ahead, LONGEST)[:last - first] - after[first:last, None]
+        np.exp(own, out=own)
+        sums = sums[-LONGEST:]
+
 
 @cache
 def lattice_of(model_file: str) -> Lattice:
@@ -178,119 +231,143 @@ def lattice_of(model_file: str) -> Lattice:
     return Lattice(Vocabulary(model_file))
 
 
+@dataclass
 class Paths:
-    """One sampled segmentation for each document of a block, as flat arrays of its cuts in order.
+    """One sampled segmentation for each document of a block.
 
-    Each cut also stands for the set of segmentations that agree up to it and then take a piece
-    that is not in ``used``; ``best`` is the largest perturbed log-probability in the set.
+    ``word``, ``at`` and ``size`` list its pieces in order: their stretch, place and length. The other
+    segmentations of the set that it was drawn from wait. They are told apart by the piece where they leave it:
+    ``mass`` is the probability of those that take none of the pieces in ``used`` there, over exp(``scale``).
+    ``top`` is the largest perturbed log-probability among them, ``value`` that of the segmentation itself.
     """
-
-    def __init__(self, doc, at, size, used, before, best, value, log_p):
-        self.doc, self.at, self.size, self.used, self.before, self.best = doc, at, size, used, before, best
-        self.value, self.log_p = value, log_p  # for each document
-
-
-def _dive(lattice: Lattice, seeds, doc, at, sample: int, value, head=None) -> Paths:
-    """Go on from the cuts ``at``, one for each stretch, to the end, always into the set with the largest value.
-
-    ``head`` holds cuts that are settled: (doc, at, size, used, before, best).
+    first: np.ndarray  # of each document, and the end
+    word: np.ndarray
+    at: np.ndarray
+    size: np.ndarray
+    used: np.ndarray
+    before: np.ndarray  # log-probability up to each piece
+    mass: np.ndarray
+    scale: np.ndarray
+    value: np.ndarray
+    log_p: np.ndarray
+    top: np.ndarray
+
+    def wait(self, bound: np.ndarray, draws: np.ndarray) -> None:
+        """Draw ``top`` anew, at most ``bound``."""
+        total = np.diff(np.concatenate([[0.0], np.cumsum(self.mass)])[self.first])
+        small = np.flatnonzero(total < 1e-3)  # here the sums over the block are too coarse
+        total[small] = [self.mass[a:b].sum() for a, b in zip(self.first[small], self.first[small + 1])]
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            log_mass = self.scale + np.log(total)
+            top = log_mass - np.log(np.exp(np.minimum(log_mass - bound, 700)) - np.log(draws))
+        self.top = np.where(total > 0, top, -np.inf)
+
+
+def _dive(lattice: Lattice, seeds, doc, word, at, order, sample: int, value, head=None) -> Paths:
+    """Draw the pieces from the cuts ``at``, one for each stretch in ``word``, to the ends of these stretches.
+
+    ``head`` holds what is settled before: (doc, word, at, size, used, before, mass), and for each document the
+    log-probability up to the last settled piece and with it.
     """
-    columns, active, now, step = [], np.arange(len(at)), at.copy(), 0
-    order = np.arange(len(doc)) - np.searchsorted(doc, doc)
-    while len(active):
+    docs = len(seeds)
+    keys = _mixed(_mixed(seeds[doc], order), sample)
+    counts, active, now, found = np.zeros(len(at), np.int64), np.arange(len(at)), at.copy(), []
+    step = 0
+    while len(active) > FEW:
         p = now[active]
-        draw = _uniform(seeds[doc[active]], order[active], sample << 32 | step)
-        reached = lattice.reached[p]
-        passed = (reached <= (draw.astype(np.float32) * reached[:, -1])[:, None]).view(np.uint64)
-        size = 1 + np.bitwise_count(passed).astype(np.int64) @ np.ones(passed.shape[1], np.int64)  # a byte for each size
-        size = np.minimum(size, lattice.ends[p] - p)
-        columns.append((active, p, size))
-        now[active] = p + size
-        active = active[now[active] < lattice.ends[p]]
+        size = lattice.draw(p, keys[active])
+        found.append((active, step, p, size))
         step += 1
-    word, p, size = (np.concatenate(c) for c in zip(*columns)) if columns else (np.empty(0, np.int64),) * 3
-    sort = np.argsort(word, kind="stable")
-    p, size, own = p[sort], size[sort], doc[word[sort]]
+        counts[active] = step
+        now[active] = p = p + size
+        active = active[p < lattice.ends[p - size]]
+    for k in active.tolist():
+        cuts = np.array(lattice.follow(int(now[k]), keys[k]))
+        found.append((k, step + np.arange(len(cuts) - 1), cuts[:-1], np.diff(cuts)))
+        counts[k] = step + len(cuts) - 1
+    starts = np.cumsum(counts) - counts
+    p, size = np.empty(counts.sum(), np.int64), np.empty(counts.sum(), np.int64)
+    for k, nth, cuts, sizes in found:
+        place = starts[k] + nth
+        p[place], size[place] = cuts, sizes
+
+    own = np.repeat(doc, counts)
+    first = np.searchsorted(own, np.arange(docs + 1))
     share = lattice.chosen[p, size - 1].astype(np.float64)
-    log_share = np.log(np.maximum(share, 1e-300))
-    settled = np.zeros(len(seeds)) if head is None else head[-1]
-    total = np.cumsum(log_share)
-    first = np.searchsorted(own, np.arange(len(seeds)))
-    offset = np.concatenate([[0.0], total])[first]
-    before = settled[own] + total - log_share - offset[own]
-    best = _largest(before + np.log(np.maximum(1 - share, 1e-300)), value[own],
-                    _uniform(seeds[own], np.arange(len(own)) - first[own], sample * 64 + 63, 1))
-    best[share >= 1 - 1e-6] = -np.inf  # nothing else to choose
-    last = np.searchsorted(own, np.arange(len(seeds)), side="right")
-    log_p = settled + np.concatenate([[0.0], total])[last] - offset
-    cuts = [own, p, size, 1 << (size - 1), before, best]
+    sums = np.concatenate([[0.0], np.cumsum(np.log(share))])
+    scale, settled = (np.zeros(docs), np.zeros(docs)) if head is None else head[1:]
+    so_far = sums[:-1] - np.repeat(sums[first[:-1]], np.diff(first))
+    before = np.repeat(settled, np.diff(first)) + so_far
+    mass = np.zeros(len(p))
+    near = np.flatnonzero(so_far > -40)  # what leaves later is less than the rounding error of what leaves before
+    others = 1 - share[near]
+    sure = np.flatnonzero(others < 0.01)
+    rows = lattice.chosen[p[near[sure]]].astype(np.float64)
+    rows[np.arange(len(sure)), size[near[sure]] - 1] = 0
+    others[sure] = rows.sum(axis=1)
+    mass[near] = np.exp(before[near] - scale[own[near]]) * others
+    cuts = [own, np.repeat(word, counts), p, size, 1 << (size - 1), before, mass]
+    log_p = settled + np.diff(sums[first])
     if head is not None:
-        cuts = [np.concatenate(c) for c in zip(head[:-1], cuts)]
+        cuts = [np.concatenate(c) for c in zip(head[0], cuts)]
         sort = np.argsort(cuts[0], kind="stable")
         cuts = [c[sort] for c in cuts]
-    return Paths(*cuts, value, log_p)
-
+        first = np.searchsorted(cuts[0], np.arange(docs + 1))
+    path = Paths(first, *cuts[1:], scale, value, log_p, value)
+    path.wait(value, _uniform(seeds, sample, 63, 1))
+    return path
 
-def _largest(log_mass, bound, draw):
-    """The largest of a set's perturbed values, known to be at most ``bound``."""
-    return log_mass - np.log(np.exp(np.minimum(log_mass - bound, 700)) - np.log(draw))
 
-
-def _next(lattice: Lattice, seeds, paths: list[Paths], doc_words, word_starts, sample: int) -> Paths | None:
+def _next(lattice: Lattice, seeds, paths: list[Paths], doc, starts, order, sample: int) -> Paths | None:
     """Open the waiting set with the largest value of every document, and dive from there."""
     docs = len(seeds)
-    top, which, where = np.full(docs, -np.inf), np.zeros(docs, np.int64), np.zeros(docs, np.int64)
-    for k, path in enumerate(paths):
-        order = np.lexsort((path.best, path.doc))
-        last = np.searchsorted(path.doc[order], np.arange(docs), side="right") - 1
-        has = (last >= 0) & (path.doc[order[last]] == np.arange(docs)) if len(order) else np.zeros(docs, bool)
-        cut = order[last] if len(order) else last
-        value = np.where(has, path.best[cut] if len(order) else -np.inf, -np.inf)
-        better = value > top
-        top[better], which[better], where[better] = value[better], k, cut[better]
-    alive = np.flatnonzero(np.isfinite(top))
-    head, settled, rest_doc, rest_at = [], np.zeros(docs), [], []
+    tops = np.array([path.top for path in paths])
+    which, top = tops.argmax(axis=0), tops.max(axis=0)
+    ends = np.searchsorted(doc, np.arange(docs), side="right")
+    scale, settled, heads, words, ats = np.zeros(docs), np.zeros(docs), [], [], []
     for k, path in enumerate(paths):
-        mine = alive[which[alive] == k]
+        mine = np.flatnonzero((which == k) & np.isfinite(top))
         if not len(mine):
             continue
-        cut = where[mine]
-        first = np.searchsorted(path.doc, mine)
-        # The cuts before the one that changes are copied; their sets wait in the old path.
-        counts = cut - first
-        copied = np.repeat(first, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        head.append((path.doc[copied], path.at[copied], path.size[copied], path.used[copied], path.before[copied],
-                     np.full(len(copied), -np.inf)))
-        p, used = path.at[cut], path.used[cut]
+        # The piece where the next segmentation leaves this one.
+        draws = _uniform(seeds[mine], sample, 62, 2).tolist()
+        cut = np.empty(len(mine), np.int64)
+        for n, (a, b) in enumerate(zip(path.first[mine].tolist(), path.first[mine + 1].tolist())):
+            sums = path.mass[a:b].cumsum()
+            cut[n] = a + min(sums.searchsorted(draws[n] * sums[-1], side="right"), sums.searchsorted(sums[-1]))
+        p, used, before = path.at[cut], path.used[cut], path.before[cut]
         free = lattice.chosen[p].astype(np.float64) * ((used[:, None] >> np.arange(LONGEST)) & 1 == 0)
-        reached = np.cumsum(free, axis=1)
-        draw = _uniform(seeds[mine], sample, 62, 2)
-        size = 1 + (reached <= draw[:, None] * reached[:, -1:]).sum(axis=1).clip(max=LONGEST - 1)
-        share = free[np.arange(len(p)), size - 1]
-        left = reached[:, -1] - share
-        best = _largest(path.before[cut] + np.log(np.maximum(left, 1e-300)), top[mine], _uniform(seeds[mine], sample, 61, 3))
-        best[left < 1e-6] = -np.inf
-        head.append((mine, p, size, used | 1 << (size - 1), path.before[cut], best))
-        path.best[cut] = -np.inf
-        settled[mine] = path.before[cut] + np.log(np.maximum(share, 1e-300))
+        reached, rows = np.cumsum(free, axis=1), np.arange(len(p))
+        draw = _uniform(seeds[mine], sample, 61, 3)
+        size = 1 + np.minimum((reached <= draw[:, None] * reached[:, -1:]).sum(axis=1), (reached < reached[:, -1:]).sum(axis=1))
+        share = free[rows, size - 1]
+        free[rows, size - 1] = 0
+        scale[mine], settled[mine] = before, before + np.log(share)
+        # The pieces before it are copied; what leaves there waits with the old path.
+        counts = cut - path.first[mine]
+        old = np.repeat(path.first[mine], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        heads.append((np.repeat(mine, counts), path.word[old], path.at[old], path.size[old], path.used[old], path.before[old],
+                      np.zeros(len(old))))
+        heads.append((mine, path.word[cut], p, size, used | 1 << (size - 1), before, free.sum(axis=1)))
+        path.mass[cut] = 0
         # What follows: the rest of this stretch, then the later ones.
         inside = p + size < lattice.ends[p]
-        rest_doc.append(mine[inside])
-        rest_at.append((p + size)[inside])
-        stretch = np.array([np.count_nonzero(path.at[a:b] + path.size[a:b] == lattice.ends[path.at[a:b]])
-                            for a, b in zip(first, cut)], dtype=np.int64)  # stretches ended before the cut
-        a = np.searchsorted(doc_words, mine) + stretch + 1
-        b = np.searchsorted(doc_words, mine, side="right")
-        later = np.concatenate([np.arange(x, y) for x, y in zip(a, b)])
-        rest_doc.append(doc_words[later])
-        rest_at.append(word_starts[later])
-    if not len(alive):
+        words.append(path.word[cut][inside])
+        ats.append((p + size)[inside])
+        later = np.concatenate([np.arange(a, b) for a, b in zip(path.word[cut] + 1, ends[mine])])
+        words.append(later)
+        ats.append(starts[later])
+        again = np.isin(np.arange(docs), mine)
+        kept = path.top
+        path.wait(top, _uniform(seeds, sample, 60, k))
+        path.top = np.where(again, path.top, kept)
+    if not heads:
         return None
-    head = [np.concatenate(c) for c in zip(*head)]
-    sort = np.argsort(head[0], kind="stable")
-    doc, at = np.concatenate(rest_doc), np.concatenate(rest_at)
-    order = np.argsort(doc, kind="stable")
-    return _dive(lattice, seeds, doc[order], at[order], sample, top, [c[sort] for c in head] + [settled])
+    word, at = np.concatenate(words), np.concatenate(ats)
+    sort = np.argsort(word, kind="stable")
+    word, at = word[sort], at[sort]
+    head = [np.concatenate(c) for c in zip(*heads)]
+    return _dive(lattice, seeds, doc[word], word, at, order[word], sample, top, (head, scale, settled))
 
 
 def sample_block(lattice: Lattice, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple]:
@@ -301,26 +378,24 @@ def sample_block(lattice: Lattice, texts: list[str], seeds: np.ndarray, k: int)
         stretches += lattice.words.stretches(text)
         counts.append(len(stretches) - before)
     doc, at = np.repeat(np.arange(len(texts)), counts), lattice.starts(stretches)
+    order = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
     value = -np.log(-np.log(_uniform(seeds, 0, 60, 4)))
-    paths = [_dive(lattice, seeds, doc, at, 0, value)]
-    while len(paths) < k and (found := _next(lattice, seeds, paths, doc, at, len(paths))):
+    paths = [_dive(lattice, seeds, doc, np.arange(len(doc)), at, order, 0, value)]
+    while len(paths) < k and (found := _next(lattice, seeds, paths, doc, at, order, len(paths))):
         paths.append(found)
-    waiting = np.full(len(texts), -np.inf)  # the largest value that was not drawn
-    for path in paths:
-        np.maximum.at(waiting, path.doc, path.best)
+    waiting = np.max([path.top for path in paths], axis=0)  # the largest value that was not drawn
     for number, path in enumerate(paths):
         ids = lattice.pieces[path.at, path.size - 1]
-        spans = np.searchsorted(path.doc, np.arange(len(texts) + 1))
         mass = np.exp(np.minimum(path.log_p - waiting, 700))
         included = np.where(mass < 1e-9, path.log_p - waiting, np.log(-np.expm1(-np.maximum(mass, 1e-300))))
         for row in range(len(texts)):
             if number and not np.isfinite(path.value[row]):
                 continue  # this text has no more segmentations
-            own = ids[spans[row]:spans[row + 1]]
+            span = slice(path.first[row], path.first[row + 1])
+            own = ids[span]
             if len(own) and own.min() < 0:
-                characters = lattice.text[path.at[spans[row]:spans[row + 1]]]
                 own = np.concatenate([[i] if i >= 0 else lattice.words.bytes[list(chr(c).encode("utf-8", "replace"))]
-                                      for i, c in zip(own, characters)])
+                                      for i, c in zip(own, lattice.text[path.at[span]])])
             # Sums over a block carry rounding errors that depend on the other texts in it; these digits don't.
             yield row, number, own.astype(np.int32), round(float(path.log_p[row]), 6), round(float(included[row]), 6)
 
