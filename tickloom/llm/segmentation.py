@@ -13,11 +13,11 @@ frequencies fall with their rank, a piece of rank r weighs 1 / (r + 1).
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -75,6 +75,7 @@ class Vocabulary:
                       or len(piece) > LONGEST):
                 self._put(piece, k)
                 self.weights[k] = -np.log1p(-self.model.get_score(k))
+        self.shares = np.exp(self.weights).astype(np.float32)
 
     def _put(self, piece: str, k: int) -> None:
         """Store a piece, and its beginnings as prefixes."""
@@ -147,7 +148,7 @@ class Lattice:
         left = np.repeat(stops, sizes) - np.arange(n)  # characters to the end
         own = slice(self.used, self.used + n)
         pieces, weight = self.pieces[own], self.chosen[own]
-        pieces[:], weight[:] = -1, -np.inf
+        pieces[:], weight[:] = -1, 0
         codes, at = np.zeros(n, dtype=np.uint64), np.arange(n)
         for size in range(1, LONGEST + 1):
             at = at[left[at] >= size]
@@ -156,29 +157,31 @@ class Lattice:
             ids = words.find(codes[at])
             hit = ids >= 0
             pieces[at[hit], size - 1] = ids[hit]
-            weight[at[hit], size - 1] = words.weights[ids[hit]]
+            weight[at[hit], size - 1] = words.shares[ids[hit]]
             at = at[ids != NOTHING]
         lone = pieces[:, 0] < 0
-        weight[lone, 0] = words.weights[-1]
+        weight[lone, 0] = words.shares[-1]
         pieces[lone, 0] = np.where(text[lone] < 128, words.bytes[np.minimum(text[lone], 127)], -1)
-        after = np.zeros(n + LONGEST + 1)  # log-sum of all segmentations from a cut to the end of the stretch
+        # Sums of all segmentations from a cut to the end of its stretch. A stretch has a 1 behind it, so it is one longer here.
+        sums = np.ones(n + len(sizes) + LONGEST)
         by_size = np.argsort(sizes, kind="stable")
-        ends, shorter = stops[by_size], np.searchsorted(sizes[by_size], np.arange(sizes.max() + 1))
+        shorter, ahead = np.searchsorted(sizes[by_size], np.arange(sizes.max() + 1)), np.arange(1, LONGEST + 1)
         for distance in range(1, len(shorter)):
-            p = ends[shorter[distance]:] - distance
+            word = by_size[shorter[distance]:]
+            p = stops[word] - distance
+            place = p + word
             if len(p) <= FEW:
-                for end, size in zip(ends[shorter[distance]:].tolist(), sizes[by_size][shorter[distance]:].tolist()):
-                    _choose_backwards(weight, after, end - size, end - distance + 1, end)
+                for k, last in zip(word.tolist(), (place + 1).tolist()):
+                    _choose_backwards(weight[stops[k] - sizes[k]:stops[k] - distance + 1],
+                                      sums[last:min(last + LONGEST, last + distance)])
                 break
             width = min(distance, LONGEST)
-            ahead = np.arange(1, width + 1)
-            total = weight[p, :width] + after[p[:, None] + ahead] * (ahead < distance)
-            most = total.max(axis=1)  # taken out, as sums over long stretches are too small for a float
-            total = np.exp(total - most[:, None])
-            sums = total.sum(axis=1)
-            after[p] = most + np.log(sums)
-            weight[p, :width] = total / sums[:, None]
-            weight[p, width:] = 0
+            total = weight[p, :width] * sums[place[:, None] + ahead[:width]]
+            whole = total.sum(axis=1)
+            sums[place] = whole
+            weight[p, :width] = total / whole[:, None]
+            if distance % LONGEST == 0:  # only their ratios count, and long products are too small for a float
+                sums[place[:, None] + ahead - 1] /= whole[:, None]
         self.text[own], self.ends[own] = text, self.used + left + np.arange(n)
         reached = np.cumsum(weight, axis=1, out=self.reached[own])
         reached[reached >= reached[:, -1:]] = 2
@@ -204,24 +207,22 @@ class Lattice:
         return [*cuts, end]
 
 
-def _choose_backwards(weight: np.ndarray, after: np.ndarray, start: int, stop: int, end: int) -> None:
-    """Turn log-weights into probabilities from ``stop`` back to ``start``, in a stretch that ends at ``end``."""
-    log, exp = math.log, math.exp
-    sums = [0.0] * (end - stop < LONGEST) + after[stop:min(end, stop + LONGEST)].tolist()[::-1]  # nearest last
-    for last in range(stop, start, -SLAB):
-        first = max(start, last - SLAB)
-        own = weight[first:last]
-        rows, sizes = np.nonzero(own > -np.inf)
-        bounds = np.searchsorted(rows, np.arange(last - first + 1)).tolist()
-        weights, sizes = own[rows, sizes].tolist(), sizes.tolist()
-        for row in range(last - first - 1, -1, -1):
-            totals = [weights[k] + sums[-1 - sizes[k]] for k in range(bounds[row], bounds[row + 1])]
-            most = max(totals)
-            sums.append(most + log(sum([exp(t - most) for t in totals])) if len(totals) > 1 else most)
-        after[first:last] = sums[:first - last - 1:-1]
-        ahead = np.concatenate([after[first + 1:min(end, last + LONGEST)], np.zeros(LONGEST + 1)])
-        own += np.lib.stride_tricks.sliding_window_view(ahead, LONGEST)[:last - first] - after[first:last, None]
-        np.exp(own, out=own)
+def _choose_backwards(weight: np.ndarray, sums: np.ndarray) -> None:
+    """Turn the weights of the first part of a stretch into probabilities; ``sums`` are those of the cuts behind it."""
+    sums = sums.tolist()[::-1]  # the nearest last
+    for last in range(len(weight), 0, -SLAB):
+        own = weight[max(0, last - SLAB):last][::-1]
+        rows, sizes = np.nonzero(own)
+        bounds = np.searchsorted(rows, np.arange(len(own) + 1)).tolist()
+        weights, back, chosen = own[rows, sizes].tolist(), (-1 - sizes).tolist(), []
+        for a, b in pairwise(bounds):
+            totals = [weights[k] * sums[back[k]] for k in range(a, b)]
+            whole = sum(totals)
+            chosen += [t / whole for t in totals]
+            sums.append(whole)
+            if whole < 1e-100:
+                sums = [x / whole for x in sums[-LONGEST:]]
+        own[rows, sizes] = chosen
         sums = sums[-LONGEST:]
 
 
