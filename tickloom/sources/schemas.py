@@ -144,6 +144,23 @@ EMBEDDINGS = T.StructType([
     T.StructField("label", T.IntegerType()),
 ])
 
+TRADING_DAYS = T.StructType([
+    T.StructField("day_id", T.LongType()),
+    T.StructField("trading_date", T.DateType()),
+])
+
+SERVED_FORECASTS = T.StructType([
+    T.StructField("forecast_id", T.LongType()),
+    T.StructField("ckpt_id", T.LongType()),
+    T.StructField("instrument_id", T.LongType()),
+    T.StructField("bar_interval", T.StringType()),
+    T.StructField("last_ts", T.TimestampNTZType()),
+    T.StructField("served_at", T.TimestampNTZType()),
+    T.StructField("predicted_scaled", T.DoubleType()),
+    T.StructField("close_min", T.DoubleType()),
+    T.StructField("close_max", T.DoubleType()),
+])
+
 DECLARED = {
     "bars": BARS,
     "instruments": INSTRUMENTS,
@@ -152,6 +169,8 @@ DECLARED = {
     "predictions": PREDICTIONS,
     "checkpoints": CHECKPOINTS,
     "type_specs": TYPE_SPECS,
+    "trading_days": TRADING_DAYS,
+    "served_forecasts": SERVED_FORECASTS,
     "events": EVENTS,
     "embeddings": EMBEDDINGS,
 }
