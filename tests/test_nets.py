@@ -1,5 +1,7 @@
 """Network kernels: golden cases, gradient checks and Spark scoring."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.nets import gru, lstm, nbeats, transformer
 from tickloom.operators import checkpoints as CK
 from tickloom.operators import scoring as SC
+from tickloom.operators.training import init_params
 
 X3 = np.array([0.0, 0.5, 1.0]).reshape(1, 3, 1)
 
@@ -53,6 +56,20 @@ def test_attention_with_zero_queries_and_keys_averages_values():
     assert np.allclose(out, v.mean(axis=1, keepdims=True).repeat(L, axis=1))
 
 
+@pytest.mark.parametrize("kind,cfg", [
+    ("gru", {"num_layers": 2, "bidirectional": True})])
+def test_recurrent_scoring_keeps_only_the_states_between_two_layers(kind, cfg):
+    cfg = {"input_size": 4, "hidden_size": 64, "bidirectional": False, **cfg}
+    P, X = init_params(kind, cfg, 1), np.random.default_rng(1).random((64, 50, 4))
+    net = {"gru": gru, "lstm": lstm}[kind]
+    tracemalloc.start()
+    scored = net.forward(P, cfg, X)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * 64 * 50 * 64 * 8
+    assert np.allclose(scored, net.forward(P, cfg, X, keep=True)[0], atol=1e-14)
+
+
 def _random_params(kind, cfg, rng):
     H, F_ = cfg.get("hidden_size", 3), 2
     P = {}
