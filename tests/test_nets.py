@@ -57,7 +57,7 @@ def test_attention_with_zero_queries_and_keys_averages_values():
 
 
 @pytest.mark.parametrize("kind,cfg", [
-    ("gru", {"num_layers": 2, "bidirectional": True}), ("gru", {"num_layers": 4})])
+    ("gru", {"num_layers": 2, "bidirectional": True}), ("gru", {"num_layers": 4}), ("lstm", {"num_layers": 4})])
 def test_recurrent_scoring_keeps_only_the_states_between_two_layers(kind, cfg):
     cfg = {"input_size": 4, "hidden_size": 64, "bidirectional": False, **cfg}
     P, X = init_params(kind, cfg, 1), np.random.default_rng(1).random((64, 50, 4))
