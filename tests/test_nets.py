@@ -70,6 +70,17 @@ def test_recurrent_scoring_keeps_only_the_states_between_two_layers(kind, cfg):
     assert np.allclose(scored, net.forward(P, cfg, X, keep=True)[0], atol=1e-14)
 
 
+def test_transformer_scoring_works_on_few_windows_at_once():
+    cfg = {"input_size": 4, "seq_len": 50, "d_model": 64, "nhead": 4, "num_layers": 2, "dim_feedforward": 128}
+    P, X = init_params("transformer", cfg, 1), np.random.default_rng(1).random((64, 50, 4))
+    tracemalloc.start()
+    scored = SC.predict({"kind": "transformer", "cfg": cfg, "params": P}, X)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * 64 * 50 * 64 * 8
+    assert np.allclose(scored, transformer.forward(P, cfg, X, keep=True)[0], atol=1e-13)
+
+
 def _random_params(kind, cfg, rng):
     H, F_ = cfg.get("hidden_size", 3), 2
     P = {}
