@@ -8,6 +8,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tickloom.operators import metrics as M
+from tickloom.operators import quality as Q
 from tickloom.operators import sampling as S
 from tickloom.operators import windows as W
 from tickloom.plans import generation as G
@@ -156,8 +157,14 @@ def test_positional_code_golden(spark):
 
 
 def test_column_profile_counts_nan_once_and_text_exactly(spark):
-    from tickloom.operators import quality as Q
     rows = [(float("nan"), "a"), (float("nan"), "A"), (-0.0, "a "), (0.0, None), (None, "a"), (1.5, "a")]
     df = spark.createDataFrame(rows, "v double, s string")
     got = {r.column_name: (r.rows, r.nulls, r.nans, r.distinct_values) for r in Q.column_profile(df).collect()}
     assert got == {"v": (6, 1, 2, 3), "s": (6, 1, 0, 3)}
+
+
+def test_column_profile_never_copies_rows_for_each_column(spark):
+    df = spark.createDataFrame([(1, "a", 1.0), (2, None, 2.0)], "k int, s string, v double")
+    assert "Expand" not in Q.column_profile(df)._jdf.queryExecution().executedPlan().toString()
+    empty = {r.column_name: (r.rows, r.nulls, r.nans, r.distinct_values) for r in Q.column_profile(df.limit(0)).collect()}
+    assert empty == {c: (0, 0, 0, 0) for c in df.columns}
