@@ -168,3 +168,12 @@ def test_column_profile_never_copies_rows_for_each_column(spark):
     assert "Expand" not in Q.column_profile(df)._jdf.queryExecution().executedPlan().toString()
     empty = {r.column_name: (r.rows, r.nulls, r.nans, r.distinct_values) for r in Q.column_profile(df.limit(0)).collect()}
     assert empty == {c: (0, 0, 0, 0) for c in df.columns}
+
+
+def test_epoch_copies_are_made_after_the_rows_are_spread(spark, monkeypatch):
+    plans, rank = [], S.random_rank
+    monkeypatch.setattr(S, "random_rank", lambda df, *a, **k: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or rank(df, *a, **k))
+    rows = S.epoch_batches(spark.range(50).toDF("k"), ["k"], 1, 50, epochs=3, batch_size=8)
+    assert rows.count() == 150
+    assert plans[0].index("Generate") < plans[0].index("Exchange")  # a plan is printed from its last step
