@@ -101,6 +101,16 @@ def test_components_of_chains_and_stars(spark):
     assert got == {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 130)}
 
 
+def test_line_dedup_compares_each_line_once(spark):
+    alike = ["the quick brown fox jumps", "the quick brown fox jumpt"]  # of equal length
+    longer = ["seven large ships sailed on", "seven large ships sailed  on"]
+    rows = [(k, 0, line) for k, line in enumerate((alike + longer + ["a line that is like no other"]) * 20)]
+    met = line_dedup._meetings(spark.createDataFrame(rows, "id long, line_no int, line string")).collect()
+    assert {(r.id, r.line) for r in met} == {(k, line) for k, line in enumerate(alike + longer)}
+    assert len(met) == len({(r.key, r.line) for r in met})
+    assert not any(r.shorter for r in met if r.line in alike)
+
+
 def test_line_dedup_of_very_long_documents_takes_time_in_proportion(spark):
     text = "\n".join(f"own {k}" for k in range(300_000))
     docs = spark.createDataFrame([(1, text), (2, text + "\nlast")], "doc_id long, text string")

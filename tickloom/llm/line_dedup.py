@@ -58,13 +58,23 @@ def _without_runs(lines: DataFrame) -> DataFrame:
         "id", "line_no", "line", F.explode(F.array(*variants)).alias("v")).select("id", "line_no", "line", "v.*")
 
 
-def _near_repeats(lines: DataFrame) -> DataFrame:
-    """Lines one insertion, deletion or substitution away from an earlier one."""
+def _meetings(lines: DataFrame) -> DataFrame:
+    """The variants of ``_without_runs`` that different lines share, at the earliest place of each line.
+
+    Lines cut as if they were longer only meet those that are: two lines of equal length also
+    meet under their own length. Later copies of a line are repeats already, so one place will do.
+    """
     variants = _without_runs(lines)
-    own = F.hash("line")
-    shared = (variants.groupBy("key").agg(F.min(own).alias("a"), F.max(own).alias("b")).where("a <> b")
-              .select("key").checkpoint())
-    met = join_small(variants, shared, "key").checkpoint()
+    own = F.hash("line") + F.col("shorter").cast("long") * (1 << 32)
+    shared = (variants.groupBy("key").agg(F.min(own).alias("a"), F.max(own).alias("b"))
+              .where((F.col("a") != F.col("b")) & (F.col("a") < 1 << 31)).select("key").checkpoint())
+    return (join_small(variants, shared, "key").groupBy("key", "line", "start", "end", "shorter")
+            .agg(F.min(_place()).alias("place")).select("place.*", "key", "line", "start", "end", "shorter"))
+
+
+def _near_repeats(lines: DataFrame) -> DataFrame:
+    """Lines one insertion, deletion or substitution away from an earlier one, but for further copies of a line."""
+    met = _meetings(lines).checkpoint()
     width = F.col("end") - F.col("start")
     run = F.substring("line", F.col("start") + 1, width - F.col("shorter").cast("int"))
     deleted = F.when(F.col("shorter"), F.col("run")).otherwise(
