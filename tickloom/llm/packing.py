@@ -14,6 +14,7 @@ import struct
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -21,13 +22,15 @@ from pyspark.sql import types as T
 
 from tickloom.session import ship_package
 
-MAX_KNOWN_WORDS = 1 << 20
-MAX_KNOWN_CHARS = 1 << 24
+MAX_KNOWN_WORDS = 1 << 18
+MAX_KNOWN_CHARS = 1 << 22
+WORDS_AT_ONCE = 10_000
 # A blank before a visible character always begins a token of a byte-level BPE.
 WORD_START = re.compile(r" (?=[\w!-~])")
 # So does a line break after a visible character. Where all are such, each gets a blank before it to be cut at.
 WORD_OR_LINE_START = re.compile(r" (?=[\w!-~\n])")
 OTHER_BREAK = re.compile(r"\n(?<![\w!-~]\n)")
+VISIBLE = frozenset(map(chr, range(ord("!"), ord("~") + 1)))
 
 
 def split_words(text: str) -> list[str]:
@@ -41,8 +44,8 @@ class WordTokenizer:
     """Token ids of whole texts, as bytes of little-endian unsigned 32-bit ids.
 
     Tokens never span the blank before a visible character, so the ids of a text
-    are those of its words in a row. Each word is tokenized once and remembered;
-    the memory is emptied when it holds ``max_words`` or ``max_chars`` characters. A text that
+    are those of its words in a row. Words are remembered once tokenized; when the memory
+    holds ``max_words`` or ``max_chars`` characters, only those of the texts at hand are kept. A text that
     holds the string of a special token is tokenized whole: the string is that token there,
     or ordinary text if ``special`` is false.
     """
@@ -55,6 +58,10 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = not special
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or r"(?!)")
+        # A byte-level vocabulary writes each byte as one character.
+        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
+        for token, at in self.tokenizer.get_vocab().items():
+            self.token_bytes[at] = len(token)
         self.max_words, self.max_chars = max_words, max_chars
         self.known: dict[str, bytes] = {}
         self.chars = 0
@@ -63,18 +70,33 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. They are tokenized as one text, which is cut where the bytes of a word end."""
+        text = "".join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        token_ends = np.cumsum(self.token_bytes[ids])
+        word_ends = np.cumsum([len(w) if w.isascii() else len(w.encode()) for w in words])
+        ends = np.searchsorted(token_ends, word_ends) + 1
+        if ends[-1] != len(ids) or (token_ends[ends - 1] != word_ends).any():
+            return self._ids(words)
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [[text] if self.added.search(text) else split_words(text) for text in texts]
         heads = self._ids([w[0] for w in words])
         tails = set().union(*[w[1:] for w in words])
         new = list(tails - self.known.keys())
         if len(self.known) + len(new) > self.max_words or self.chars + sum(map(len, new)) > self.max_chars:
-            self.known, self.chars = {}, 0
-            new = list(tails)
+            self.known = {w: self.known[w] for w in tails & self.known.keys()}
+            self.chars = sum(map(len, self.known))
         self.chars += sum(map(len, new))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            self.known.update(zip(part, self._ids([w if w[:1] == "\n" else " " + w for w in part])))
+        # A word that ends in blanks or the like could change how the next one begins.
+        joined, single = [w for w in new if w[-1:] in VISIBLE], [w for w in new if w[-1:] not in VISIBLE]
+        for some, ids_of in ((joined, self._word_ids), (single, self._ids)):
+            for at in range(0, len(some), WORDS_AT_ONCE):
+                part = some[at:at + WORDS_AT_ONCE]
+                self.known.update(zip(part, ids_of([w if w[:1] == "\n" else " " + w for w in part])))
         return [head + b"".join(map(self.known.__getitem__, w[1:])) for head, w in zip(heads, words)]
 
 
