@@ -10,41 +10,53 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tickloom.session import ship_package
 
-MAX_KNOWN_WORDS = 1 << 18
+MAX_KNOWN_WORDS = 1 << 19
 MAX_KNOWN_CHARS = 1 << 22
 WORDS_AT_ONCE = 10_000
+CUT = "\0"
 # A blank before a visible character always begins a token of a byte-level BPE.
 WORD_START = re.compile(r" (?=[\w!-~])")
 # So does a line break after a visible character. Where all are such, each gets a blank before it to be cut at.
 WORD_OR_LINE_START = re.compile(r" (?=[\w!-~\n])")
+OTHER_BLANK = re.compile(r" (?![\w!-~\n])")
 OTHER_BREAK = re.compile(r"\n(?<![\w!-~]\n)")
-VISIBLE = frozenset(map(chr, range(ord("!"), ord("~") + 1)))
+MARKS = string.punctuation
 
 
-def split_words(text: str) -> list[str]:
-    """The words of a text. All but the first have lost the blank before them, or start with a line break."""
+def cut_words(text: str) -> str:
+    """A text with ``CUT`` between its words, which have lost the blank before them or start with a line break."""
     if OTHER_BREAK.search(text):
-        return WORD_START.split(text)
-    return WORD_OR_LINE_START.split(text.replace("\n", " \n"))
+        return WORD_START.sub(CUT, text)
+    text = text.replace("\n", " \n")
+    return WORD_OR_LINE_START.sub(CUT, text) if OTHER_BLANK.search(text) else text.replace(" ", CUT)
+
+
+def cut_marks(word: str) -> tuple[str, str] | None:
+    """A word without the marks at its end, and a blank with these marks, if a token always ends between them."""
+    stem = word.rstrip(MARKS)
+    return (stem, " " + word[len(stem):]) if stem[-1:].isalnum() and stem != word else None
 
 
 class WordTokenizer:
     """Token ids of whole texts, as bytes of little-endian unsigned 32-bit ids.
 
     Tokens never span the blank before a visible character, so the ids of a text
-    are those of its words in a row. Words are remembered once tokenized; when the memory
+    are those of its words in a row. Words are remembered once tokenized, apart from the marks
+    that end them, which are remembered with a blank before them; when the memory
     holds ``max_words`` or ``max_chars`` characters, only those of the texts at hand are kept. A text that
     holds the string of a special token is tokenized whole: the string is that token there,
     or ordinary text if ``special`` is false.
@@ -57,7 +69,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = not special
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or r"(?!)")
+        self.uncut = re.compile("|".join([CUT, *added]))
         # A byte-level vocabulary writes each byte as one character.
         self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
         for token, at in self.tokenizer.get_vocab().items():
@@ -82,22 +94,39 @@ class WordTokenizer:
         data, ends = ids.tobytes(), (4 * ends).tolist()
         return [data[start:end] for start, end in zip([0, *ends], ends)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [[text] if self.added.search(text) else split_words(text) for text in texts]
-        heads = self._ids([w[0] for w in words])
-        tails = set().union(*[w[1:] for w in words])
-        new = list(tails - self.known.keys())
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of all ``words``."""
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > self.max_words or self.chars + sum(map(len, new)) > self.max_chars:
-            self.known = {w: self.known[w] for w in tails & self.known.keys()}
+            self.known = {w: self.known[w] for w in words if w in self.known}
             self.chars = sum(map(len, self.known))
         self.chars += sum(map(len, new))
-        # A word that ends in blanks or the like could change how the next one begins.
-        joined, single = [w for w in new if w[-1:] in VISIBLE], [w for w in new if w[-1:] not in VISIBLE]
+        # Marks without their word, or a word that ends in blanks or the like, could change how the next one begins.
+        joined, single = [], []
+        for w in new:
+            (joined if w[0] != " " and (w[-1] in MARKS or w[-1].isalnum()) else single).append(w)
         for some, ids_of in ((joined, self._word_ids), (single, self._ids)):
             for at in range(0, len(some), WORDS_AT_ONCE):
                 part = some[at:at + WORDS_AT_ONCE]
-                self.known.update(zip(part, ids_of([w if w[:1] == "\n" else " " + w for w in part])))
-        return [head + b"".join(map(self.known.__getitem__, w[1:])) for head, w in zip(heads, words)]
+                self.known.update(zip(part, ids_of([w if w[0] == "\n" else w[1:] if w[0] == " " else " " + w for w in part])))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = [(text, "", "") if self.uncut.search(text) else cut_words(text).partition(CUT) for text in texts]
+        heads = self._ids([head for head, _, _ in cut])
+        tails = pc.split_pattern(pa.array([tail or None for _, _, tail in cut], pa.large_string()), CUT)
+        ends = np.cumsum(pc.list_value_length(tails).fill_null(0).to_numpy())
+        coded = tails.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        marked = {w: parts for w in words if w[-1] in MARKS and (parts := cut_marks(w))}
+        self._learn({w for w in words if w not in marked}.union(*marked.values()))
+        known = self.known
+        ids = pa.array([known[w] if w not in marked else known[marked[w][0]] + known[marked[w][1]] for w in words],
+                       pa.large_binary())
+        _, starts, data = ids.take(coded.indices).buffers()
+        if not len(coded):
+            return heads
+        bounds = np.frombuffer(starts, np.int64)[np.r_[0, ends]].tolist()
+        return [head + data[a:b] for head, a, b in zip(heads, bounds, bounds[1:])]
 
 
 @cache
