@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tickloom.session import ship_package
 
-MAX_KNOWN_WORDS = 1 << 19
+MAX_KNOWN_WORDS = 1 << 18
 MAX_KNOWN_CHARS = 1 << 22
 WORDS_AT_ONCE = 10_000
 CUT = "\0"
@@ -219,5 +219,6 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int =
                     pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
                     pa.array([task + s for s, _ in places], pa.int64()), pa.array([o for _, o in places], pa.int64()),
                 ], names=schema.names)
+                pa.default_memory_pool().release_unused()  # or the worker holds it through all later tasks
 
     return docs.select(id_col, text_col).mapInArrow(pack_task, schema)
